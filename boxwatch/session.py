@@ -52,3 +52,27 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the work root."""
     return os.path.join(work_root(spark), job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Operators that run Python code on executors call this; it zips the
+    installed package on the driver and registers it with ``addPyFile``,
+    as ``--py-files`` would.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="boxwatch-py-")
+    archive = shutil.make_archive(os.path.join(staging, "boxwatch"), "zip", os.path.dirname(package),
+                                  os.path.basename(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
