@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwatch.config import AnomalyRules
+from boxwatch.functions import isoforest
 from boxwatch.operators.visits import ENTITY, of_roster
+from boxwatch.session import ship_package
 
 FEATURES = ["cat_weight_g", "excrement_g", "duration_s"]
 
@@ -43,3 +47,105 @@ def zscore_anomalies(v: DataFrame, roster: DataFrame, rules: AnomalyRules = Anom
     return (zscore_scores(v, roster, rules)
             .filter(F.col("max_z") > rules.z_threshold)
             .select("timestamp", "site_id", "device_id", "cat_id", *FEATURES, "max_z"))
+
+
+FOREST_FEATURES = [*FEATURES, "hour_of_day"]
+_TREE_SCHEMA = ("site_id long, cat_id int, tree int, sample_size int, feature array<int>, "
+                "threshold array<double>, left array<int>, right array<int>, size array<int>")
+
+
+def _grow(rules: AnomalyRules):
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        site, cat = int(pdf["site_id"].iloc[0]), int(pdf["cat_id"].iloc[0])
+        out = []
+        for tree, part in pdf.groupby("tree", sort=True):
+            x = part.sort_values("_rank")[FOREST_FEATURES].to_numpy(dtype=float)
+            rng = np.random.default_rng(isoforest.tree_seed(rules.forest_seed, site, cat, int(tree)))
+            t = isoforest.grow_tree(x, rng, isoforest.max_depth(len(x)))
+            out.append({"site_id": site, "cat_id": cat, "tree": int(tree), "sample_size": len(x), **t})
+        return pd.DataFrame(out)
+    return grow
+
+
+def _score(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+    if rows.empty:
+        return rows.assign(score=[])[["_rid", "site_id", "cat_id", "score"]]
+    forest = trees.to_dict("records")
+    x = rows[FOREST_FEATURES].to_numpy(dtype=float)
+    score = isoforest.anomaly_scores(x, forest, int(trees["sample_size"].max()))
+    return pd.DataFrame({"_rid": rows["_rid"], "site_id": rows["site_id"], "cat_id": rows["cat_id"], "score": score})
+
+
+def forest_scores(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyRules(),
+                  bucket_rows: int = 20_000) -> DataFrame:
+    """Isolation-forest anomaly score of every complete window row of eligible roster entities.
+
+    Eligible entities have at least ``forest_min_rows`` rows once rows with
+    a missing feature are dropped.  Training never gathers an entity: rows
+    are ranked per entity by a seeded hash, and tree ``t`` takes the
+    ``forest_sample`` ranks starting at ``t * stride`` (wrapping), so each
+    tree grows from at most 256 rows and one task grows an entity's forest
+    from at most ``trees * 256`` rows, however many visits it has.  Scoring cogroups bounded buckets of an entity's rows with
+    that entity's forest.  Trees are seeded per entity and tree, so results
+    are reproducible; they follow the published algorithm, not any one
+    library's random stream.
+    """
+    ship_package(v.sparkSession)
+    complete = F.lit(True)
+    for c in FEATURES:
+        complete = complete & F.col(c).isNotNull()
+    rows = (of_roster(v, roster).filter(complete)
+            .withColumn("hour_of_day", F.hour("timestamp").cast("double"))
+            .withColumn("_rid", F.xxhash64(*v.columns)))
+    sizes = (rows.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("_n"))
+             .filter(F.col("_n") >= rules.forest_min_rows))
+    psi, trees_n = rules.forest_sample, rules.forest_trees
+    pool = trees_n * psi
+    ranked = (rows.join(sizes, ENTITY)
+              .withColumn("_rank", F.row_number().over(Window.partitionBy(*ENTITY).orderBy(
+                  F.xxhash64(F.lit(rules.forest_seed), "_rid"), "_rid")) - 1)
+              .filter(F.col("_rank") < pool))
+    sample = F.least(F.col("_n"), F.lit(psi))
+    span = F.least(F.col("_n"), F.lit(pool))
+    stride = F.greatest(F.lit(1), F.floor(span / trees_n))
+    # A pool row belongs to tree t when it lies in [t * stride, t * stride + sample) modulo the pool span.
+    members = ranked.withColumn("tree", F.explode(F.filter(
+        F.sequence(F.lit(0), F.lit(trees_n - 1)),
+        lambda t: F.pmod(F.col("_rank") - t * stride, span) < sample)))
+    # One call grows all trees of an entity from its bounded pool (at most trees * sample rows).
+    trees = (members.select(*ENTITY, "tree", "_rank", *FOREST_FEATURES)
+             .groupBy(*ENTITY).applyInPandas(_grow(rules), _TREE_SCHEMA))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / bucket_rows))
+    scored_rows = rows.join(sizes.withColumn("_b", buckets), ENTITY).withColumn(
+        "_bucket", F.pmod(F.col("_rid"), F.col("_b")))
+    tree_copies = (trees.join(sizes.withColumn("_b", buckets).select(*ENTITY, "_b"), ENTITY)
+                   .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_b") - 1))).drop("_b"))
+    scores = (scored_rows.select("_rid", *ENTITY, "_bucket", *FOREST_FEATURES)
+              .groupBy(*ENTITY, "_bucket")
+              .cogroup(tree_copies.groupBy(*ENTITY, "_bucket"))
+              .applyInPandas(_score, "_rid long, site_id long, cat_id int, score double"))
+    return rows.join(scores, ["_rid", *ENTITY]).drop("_rid")
+
+
+def isolation_anomalies(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
+    """Rows whose forest score is above their entity's ``1 - contamination`` score quantile."""
+    scored = forest_scores(v, roster, rules)
+    cut = (scored.groupBy(*ENTITY)
+           .agg(F.percentile_approx("score", 1.0 - rules.forest_contamination, 10000).alias("_cut")))
+    return (scored.join(cut, ENTITY).filter(F.col("score") > F.col("_cut"))
+            .select("timestamp", "site_id", "device_id", "cat_id", *FEATURES, "hour_of_day", "score"))
+
+
+def merge_anomalies(z_rows: DataFrame, forest_rows: DataFrame) -> DataFrame:
+    """Both detectors' rows, one per entity and timestamp; the z-score row wins.
+
+    Keyed on the entity as well as the time, so two entities flagged in the
+    same second both stay.
+    """
+    z = z_rows.select("timestamp", "site_id", "device_id", "cat_id", *FEATURES,
+                      F.lit("zscore").alias("detector"), F.col("max_z").alias("score"), F.lit(0).alias("_p"))
+    f = forest_rows.select("timestamp", "site_id", "device_id", "cat_id", *FEATURES,
+                           F.lit("isolation_forest").alias("detector"), "score", F.lit(1).alias("_p"))
+    first = Window.partitionBy(*ENTITY, "timestamp").orderBy("_p", F.desc("score"), "device_id")
+    return (z.unionByName(f).withColumn("_rn", F.row_number().over(first))
+            .filter(F.col("_rn") == 1).drop("_rn", "_p"))

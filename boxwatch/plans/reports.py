@@ -7,11 +7,15 @@ over the tables, for checking the jobs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxwatch.config import AlertRules, AnomalyRules, ReportWindow
 from boxwatch.operators import alerts, anomalies, identity, views
 from boxwatch.operators import visits as vis
+from boxwatch.session import run_folder
 from boxwatch.sources.tables import read_table
 
 WINDOW = ReportWindow()
@@ -352,3 +356,98 @@ def rolling_health(spark: SparkSession, folder: str) -> DataFrame:
 def alert_baseline_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Entities whose last three days of duration, frequency or weight left their own baseline."""
     return views.alert_baseline_shift(report_input(spark, folder), _roster(spark, folder), WINDOW)
+
+
+def isolation_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits flagged per roster entity by an isolation forest (contamination 0.05, seed 42)."""
+    return anomalies.isolation_anomalies(report_input(spark, folder), _roster(spark, folder))
+
+
+def merge_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-score and forest anomaly rows, one per entity and timestamp, z-score first."""
+    v, roster = report_input(spark, folder), _roster(spark, folder)
+    return anomalies.merge_anomalies(anomalies.zscore_anomalies(v, roster), anomalies.isolation_anomalies(v, roster))
+
+
+HEALTH_REPORT_SQL = f"""WITH {_V}, {_ROSTER}, {_DAILY}, {_TREND}, {_ZSCORE},
+  ro AS (SELECT DISTINCT ON (site_id, entity_id) site_id, entity_id, name FROM household_roster),
+  vc AS (SELECT site_id, cat_id, count(*) AS n FROM v GROUP BY site_id, cat_id),
+  zc AS (SELECT site_id, cat_id, count(*) AS n FROM z WHERE max_z > 2.5 GROUP BY site_id, cat_id),
+  dr AS (SELECT v.*, row_number() OVER (PARTITION BY site_id, cat_id
+           ORDER BY timestamp DESC, exit_ms DESC NULLS LAST, excrement_g DESC NULLS LAST) AS rn
+         FROM v JOIN r USING (site_id, cat_id)),
+  dk AS (SELECT site_id, cat_id, avg(excrement_g) AS m FROM dr WHERE rn <= 3 GROUP BY site_id, cat_id
+         HAVING count(*) = 3 AND avg(excrement_g) IS NOT NULL),
+  lr AS (SELECT v.*, row_number() OVER (PARTITION BY site_id, cat_id
+           ORDER BY timestamp DESC, exit_ms DESC NULLS LAST, duration_s DESC NULLS LAST) AS rn
+         FROM v JOIN r USING (site_id, cat_id)),
+  fq AS (SELECT site_id, cat_id, count(*) AS n FROM v JOIN r USING (site_id, cat_id)
+         WHERE CAST(timestamp AS DATE) = DATE '2025-09-30' GROUP BY site_id, cat_id),
+  fired AS (SELECT site_id, entity_id AS cat_id FROM t WHERE slope_g_day < -200.0 / 7
+            UNION ALL SELECT site_id, entity_id FROM t WHERE total_change_g < -200
+            UNION ALL SELECT site_id, cat_id FROM dk WHERE m < 5 OR m > 150
+            UNION ALL SELECT site_id, cat_id FROM fq WHERE n > 6
+            UNION ALL SELECT site_id, cat_id FROM lr WHERE rn = 1 AND duration_s > 600),
+  al AS (SELECT site_id, cat_id, count(*) AS n FROM fired GROUP BY site_id, cat_id)
+SELECT ro.site_id, ro.entity_id, ro.name, coalesce(vc.n, 0) AS visits, t.recent_avg_g, t.slope_g_day,
+       t.total_change_g, coalesce(zc.n, 0) AS zscore_flags, coalesce(al.n, 0) AS alerts
+FROM ro
+LEFT JOIN vc ON vc.site_id = ro.site_id AND vc.cat_id = ro.entity_id
+LEFT JOIN t ON t.site_id = ro.site_id AND t.entity_id = ro.entity_id
+LEFT JOIN zc ON zc.site_id = ro.site_id AND zc.cat_id = ro.entity_id
+LEFT JOIN al ON al.site_id = ro.site_id AND al.cat_id = ro.entity_id"""
+
+
+def health_summary(v: DataFrame, roster: DataFrame, window: ReportWindow = WINDOW,
+                   rules: AlertRules = RULES) -> dict[str, DataFrame]:
+    """All report tables from one report input: daily, trends, anomalies, alerts and the summary."""
+    daily = vis.daily_features(v)
+    trend = vis.weight_trend(daily, roster, rules)
+    z_rows = anomalies.zscore_anomalies(v, roster)
+    merged = anomalies.merge_anomalies(z_rows, anomalies.isolation_anomalies(v, roster))
+    rule_rows = {
+        "weight_slope": alerts.alert_weight_slope(trend, rules),
+        "weight_drop": alerts.alert_weight_drop(trend, rules),
+        "deposit": alerts.alert_deposit(v, roster, rules),
+        "frequency": alerts.alert_frequency(v, roster, window.yesterday, rules),
+        "long_visit": alerts.alert_long_visit(v, roster, rules),
+    }
+    alert_rows = alerts.health_alerts(v, roster, rule_rows)
+    entities = vis.roster_entities(roster).select("site_id", "entity_id", "name")
+    counts = v.groupBy("site_id", F.col("cat_id").alias("entity_id")).agg(F.count(F.lit(1)).alias("visits"))
+    flags = z_rows.groupBy("site_id", F.col("cat_id").alias("entity_id")).agg(F.count(F.lit(1)).alias("zscore_flags"))
+    fired = (alert_rows.filter(~F.col("rule").isin("all_clear", "no_records"))
+             .groupBy("site_id", "entity_id").agg(F.count(F.lit(1)).alias("alerts")))
+    summary = (entities.join(counts, ["site_id", "entity_id"], "left")
+               .join(trend.select("site_id", "entity_id", "recent_avg_g", "slope_g_day", "total_change_g"),
+                     ["site_id", "entity_id"], "left")
+               .join(flags, ["site_id", "entity_id"], "left")
+               .join(fired, ["site_id", "entity_id"], "left")
+               .select("site_id", "entity_id", "name", F.coalesce("visits", F.lit(0)).alias("visits"),
+                       "recent_avg_g", "slope_g_day", "total_change_g",
+                       F.coalesce("zscore_flags", F.lit(0)).alias("zscore_flags"),
+                       F.coalesce("alerts", F.lit(0)).alias("alerts")))
+    return {"daily": daily, "trends": trend, "anomalies": merged, "alerts": alert_rows, "summary": summary}
+
+
+def run_health_report(visits: DataFrame, roster: DataFrame, out: str, window: ReportWindow = WINDOW) -> dict[str, str]:
+    """Write the report tables under ``out`` from one scan of the window.
+
+    The window rows are written once as a table and read back, so every
+    report table derives from that one scan and its lineage stays short.
+    """
+    spark = visits.sparkSession
+    scan = os.path.join(out, "window")
+    vis.report_visits(visits, window).write.mode("errorifexists").parquet(scan)
+    tables = health_summary(spark.read.parquet(scan), roster, window)
+    paths = {name: os.path.join(out, name) for name in tables}
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(paths[name])
+    return paths
+
+
+def health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roster entity: visits, weight trend, z-score flags and alert count of the window."""
+    out = run_folder(spark, "health_report")
+    paths = run_health_report(_visits(spark, folder), _roster(spark, folder), out)
+    return spark.read.parquet(paths["summary"])
