@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxwatch.config import AlertRules
-from boxwatch.operators.visits import ENTITY, of_roster, roster_keys
+from boxwatch.operators.visits import ENTITY, daily_features, of_roster, roster_keys, weight_trend
 
 ALERT_COLUMNS = ["site_id", "entity_id", "level", "value", "threshold"]
 
@@ -131,3 +131,16 @@ def health_alerts(v: DataFrame, roster: DataFrame, rule_rows: dict[str, DataFram
                     F.when(F.col("_has"), F.lit("No health alerts for this household"))
                     .otherwise(F.lit("No visit records in the reporting window")).alias("msg")))
     return fired.unionByName(info)
+
+
+def rule_alerts(v: DataFrame, roster: DataFrame, yesterday: date,
+                rules: AlertRules = AlertRules()) -> dict[str, DataFrame]:
+    """The five rule outputs of one report input, keyed by rule name."""
+    trend = weight_trend(daily_features(v), roster, rules)
+    return {
+        "weight_slope": alert_weight_slope(trend, rules),
+        "weight_drop": alert_weight_drop(trend, rules),
+        "deposit": alert_deposit(v, roster, rules),
+        "frequency": alert_frequency(v, roster, yesterday, rules),
+        "long_visit": alert_long_visit(v, roster, rules),
+    }

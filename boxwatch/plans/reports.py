@@ -267,23 +267,10 @@ def alert_long_visit(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.alert_long_visit(report_input(spark, folder), _roster(spark, folder), RULES)
 
 
-def rule_alerts(v: DataFrame, roster: DataFrame, window: ReportWindow = WINDOW,
-                rules: AlertRules = RULES) -> dict[str, DataFrame]:
-    """The five rule outputs of one report input, keyed by rule name."""
-    trend = vis.weight_trend(vis.daily_features(v), roster, rules)
-    return {
-        "weight_slope": alerts.alert_weight_slope(trend, rules),
-        "weight_drop": alerts.alert_weight_drop(trend, rules),
-        "deposit": alerts.alert_deposit(v, roster, rules),
-        "frequency": alerts.alert_frequency(v, roster, window.yesterday, rules),
-        "long_visit": alerts.alert_long_visit(v, roster, rules),
-    }
-
-
 def health_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """All rule alerts per site, with an all-clear or no-records row where none fires."""
     v, roster = report_input(spark, folder), _roster(spark, folder)
-    return alerts.health_alerts(v, roster, rule_alerts(v, roster))
+    return alerts.health_alerts(v, roster, alerts.rule_alerts(v, roster, WINDOW.yesterday, RULES))
 
 
 def load_recent_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,14 +392,7 @@ def health_summary(v: DataFrame, roster: DataFrame, window: ReportWindow = WINDO
     trend = vis.weight_trend(daily, roster, rules)
     z_rows = anomalies.zscore_anomalies(v, roster)
     merged = anomalies.merge_anomalies(z_rows, anomalies.isolation_anomalies(v, roster))
-    rule_rows = {
-        "weight_slope": alerts.alert_weight_slope(trend, rules),
-        "weight_drop": alerts.alert_weight_drop(trend, rules),
-        "deposit": alerts.alert_deposit(v, roster, rules),
-        "frequency": alerts.alert_frequency(v, roster, window.yesterday, rules),
-        "long_visit": alerts.alert_long_visit(v, roster, rules),
-    }
-    alert_rows = alerts.health_alerts(v, roster, rule_rows)
+    alert_rows = alerts.health_alerts(v, roster, alerts.rule_alerts(v, roster, window.yesterday, rules))
     entities = vis.roster_entities(roster).select("site_id", "entity_id", "name")
     counts = v.groupBy("site_id", F.col("cat_id").alias("entity_id")).agg(F.count(F.lit(1)).alias("visits"))
     flags = z_rows.groupBy("site_id", F.col("cat_id").alias("entity_id")).agg(F.count(F.lit(1)).alias("zscore_flags"))
