@@ -82,8 +82,9 @@ def _payload_ok(payload: Column) -> Column:
     # Wrapping in brackets makes text after the object a syntax error.
     whole = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(T.StringType()),
                         {"allowSingleQuotes": "false"})
-    return (strip_ws(payload).startswith("{") & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-            & (F.size(whole) == 1))
+    ok = (strip_ws(payload).startswith("{") & parsed.isNotNull() & parsed[_CORRUPT].isNull()
+          & (F.size(whole) == 1))
+    return F.coalesce(ok, F.lit(False))
 
 
 def split_visit_lines(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
