@@ -27,10 +27,14 @@ DECODED = T.StructType([T.StructField("width", T.IntegerType()), T.StructField("
                         T.StructField("pixels", T.ArrayType(T.IntegerType()))])
 
 
-def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (an equi-join on a constant key)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one") \
-        .drop("_one")
+def global_values(one_row: DataFrame) -> dict:
+    """The values of a global aggregate (one row) as literals for later expressions.
+
+    Only that single row reaches the driver; attaching it by a join would
+    pair it with every row.
+    """
+    row = one_row.first()
+    return {k: F.lit(v) for k, v in row.asDict().items()}
 
 
 def file_name(path: Column) -> Column:
@@ -68,11 +72,11 @@ def audit_dataset(files: DataFrame, rules: DatasetRules = DatasetRules()) -> Dat
         F.count(F.lit(1)).alias("files"), F.count_if(img).alias("images"),
         F.count_if(img & (F.col("length") > rules.max_bytes)).alias("oversize"),
         F.count_if(img & (F.col("length") == 0)).alias("empty")))
-    most = per.agg(F.max("images").alias("_most"))
-    return (with_scalars(per, most)
+    most = global_values(per.agg(F.max("images").alias("_most")))["_most"]
+    return (per
             .select("label", "files", "images", (F.col("files") - F.col("images")).alias("bad_format"),
                     "oversize", "empty", (F.col("images") >= rules.min_per_class).alias("enough"),
-                    F.try_divide(F.col("_most").cast("double"), F.col("images")).alias("imbalance"))
+                    F.try_divide(most.cast("double"), F.col("images")).alias("imbalance"))
             .withColumn("balanced", F.col("imbalance") <= rules.max_imbalance))
 
 
@@ -227,11 +231,10 @@ def project_2d(images: DataFrame) -> DataFrame:
         PCA(k=2, inputCol="_centred", outputCol="_pc")]).fit(vecs)
     coords = model.transform(vecs).withColumn("_xy", vector_to_array("_pc"))
     anchor = coords.agg(F.min_by("_xy", "path").alias("_a"))
-    signs = anchor.select(F.when(F.col("_a")[0] < 0, -1.0).otherwise(1.0).alias("_sx"),
-                          F.when(F.col("_a")[1] < 0, -1.0).otherwise(1.0).alias("_sy"))
-    return (with_scalars(coords, signs)
-            .select("path", "label", (F.col("_xy")[0] * F.col("_sx")).alias("x"),
-                    (F.col("_xy")[1] * F.col("_sy")).alias("y")))
+    signs = global_values(anchor.select(F.when(F.col("_a")[0] < 0, -1.0).otherwise(1.0).alias("sx"),
+                                        F.when(F.col("_a")[1] < 0, -1.0).otherwise(1.0).alias("sy")))
+    return coords.select("path", "label", (F.col("_xy")[0] * signs["sx"]).alias("x"),
+                         (F.col("_xy")[1] * signs["sy"]).alias("y"))
 
 
 def colour_features(images: DataFrame) -> DataFrame:
@@ -272,9 +275,9 @@ def evaluate_classifier(predictions: DataFrame, rules: DatasetRules = DatasetRul
     per_label = pairs.groupBy("label").agg(
         F.sum("count").alias("label_total"),
         F.sum(F.when(F.col("label") == F.col("predicted"), F.col("count")).otherwise(0)).alias("_hit"))
-    overall = pairs.agg((F.sum(F.when(F.col("label") == F.col("predicted"), F.col("count")).otherwise(0))
-                         / F.sum("count")).alias("accuracy"))
-    return (with_scalars(pairs.join(per_label, "label"), overall)
+    overall = global_values(pairs.agg((F.sum(F.when(F.col("label") == F.col("predicted"), F.col("count"))
+                                             .otherwise(0)) / F.sum("count")).alias("accuracy")))["accuracy"]
+    return (pairs.join(per_label, "label")
             .select("label", "predicted", "count", "label_total",
-                    (F.col("_hit") / F.col("label_total")).alias("recall"), "accuracy",
-                    (F.col("accuracy") > rules.pass_accuracy).alias("passed")))
+                    (F.col("_hit") / F.col("label_total")).alias("recall"), overall.cast("double").alias("accuracy"),
+                    (overall > rules.pass_accuracy).alias("passed")))
