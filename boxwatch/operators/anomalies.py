@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxwatch.config import AnomalyRules
 from boxwatch.functions import isoforest
 from boxwatch.operators.visits import ENTITY, of_roster
-from boxwatch.session import ship_package
+from boxwatch.session import python_partitions, ship_package
 
 FEATURES = ["cat_weight_g", "excrement_g", "duration_s"]
 
@@ -76,21 +76,20 @@ def _score(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"_rid": rows["_rid"], "site_id": rows["site_id"], "cat_id": rows["cat_id"], "score": score})
 
 
-def forest_scores(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyRules(),
-                  bucket_rows: int = 20_000) -> DataFrame:
-    """Isolation-forest anomaly score of every complete window row of eligible roster entities.
+def grow_forests(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyRules()):
+    """Complete rows, entity sizes and the grown trees of eligible roster entities.
 
     Eligible entities have at least ``forest_min_rows`` rows once rows with
-    a missing feature are dropped.  Training never gathers an entity: rows
-    are ranked per entity by a seeded hash, and tree ``t`` takes the
-    ``forest_sample`` ranks starting at ``t * stride`` (wrapping), so each
-    tree grows from at most 256 rows and one task grows an entity's forest
-    from at most ``trees * 256`` rows, however many visits it has.  Scoring cogroups bounded buckets of an entity's rows with
-    that entity's forest.  Trees are seeded per entity and tree, so results
-    are reproducible; they follow the published algorithm, not any one
-    library's random stream.
+    a missing feature are dropped.  Training never gathers an entity: each
+    tree samples its rows by a seeded hash (all rows of an entity with at
+    most ``forest_sample`` rows, about that many otherwise), so one task
+    grows an entity's forest from about ``trees * forest_sample`` rows,
+    however many visits it has.  Trees are seeded per entity and tree, so
+    results are reproducible; they follow the published algorithm, not any
+    one library's random stream.
     """
     ship_package(v.sparkSession)
+    parts = python_partitions(v.sparkSession)
     complete = F.lit(True)
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull()
@@ -100,29 +99,40 @@ def forest_scores(v: DataFrame, roster: DataFrame, rules: AnomalyRules = Anomaly
     sizes = (rows.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("_n"))
              .filter(F.col("_n") >= rules.forest_min_rows))
     psi, trees_n = rules.forest_sample, rules.forest_trees
-    pool = trees_n * psi
-    ranked = (rows.join(sizes, ENTITY)
-              .withColumn("_rank", F.row_number().over(Window.partitionBy(*ENTITY).orderBy(
-                  F.xxhash64(F.lit(rules.forest_seed), "_rid"), "_rid")) - 1)
-              .filter(F.col("_rank") < pool))
-    sample = F.least(F.col("_n"), F.lit(psi))
-    span = F.least(F.col("_n"), F.lit(pool))
-    stride = F.greatest(F.lit(1), F.floor(span / trees_n))
-    # A pool row belongs to tree t when it lies in [t * stride, t * stride + sample) modulo the pool span.
-    members = ranked.withColumn("tree", F.explode(F.filter(
-        F.sequence(F.lit(0), F.lit(trees_n - 1)),
-        lambda t: F.pmod(F.col("_rank") - t * stride, span) < sample)))
-    # One call grows all trees of an entity from its bounded pool (at most trees * sample rows).
+    # Tree t takes a row when a hash of (seed, t, row) falls under psi / n:
+    # every row of a small entity, about psi rows of a large one.
+    keep = F.least(F.lit(1.0), F.lit(float(psi)) / F.col("_n"))
+    scale = 1 << 30
+    members = (rows.join(sizes, ENTITY)
+               .withColumn("tree", F.explode(F.filter(
+                   F.sequence(F.lit(0), F.lit(trees_n - 1)),
+                   lambda t: F.pmod(F.xxhash64(F.lit(rules.forest_seed), t, F.col("_rid")), F.lit(scale))
+                   < keep * scale)))
+               .withColumn("_rank", F.col("_rid"))
+               .repartition(parts, *ENTITY))
+    # One call grows all trees of an entity from its bounded sample.
     trees = (members.select(*ENTITY, "tree", "_rank", *FOREST_FEATURES)
              .groupBy(*ENTITY).applyInPandas(_grow(rules), _TREE_SCHEMA))
+    return rows, sizes, trees
+
+
+def forest_scores(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyRules(),
+                  bucket_rows: int = 20_000) -> DataFrame:
+    """Isolation-forest anomaly score of every complete window row of eligible roster entities.
+
+    Scoring cogroups bounded buckets of an entity's rows with that entity's
+    forest (see :func:`grow_forests`).
+    """
+    parts = python_partitions(v.sparkSession)
+    rows, sizes, trees = grow_forests(v, roster, rules)
     buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / bucket_rows))
     scored_rows = rows.join(sizes.withColumn("_b", buckets), ENTITY).withColumn(
         "_bucket", F.pmod(F.col("_rid"), F.col("_b")))
     tree_copies = (trees.join(sizes.withColumn("_b", buckets).select(*ENTITY, "_b"), ENTITY)
                    .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_b") - 1))).drop("_b"))
-    scores = (scored_rows.select("_rid", *ENTITY, "_bucket", *FOREST_FEATURES)
+    scores = (scored_rows.select("_rid", *ENTITY, "_bucket", *FOREST_FEATURES).repartition(parts, *ENTITY, "_bucket")
               .groupBy(*ENTITY, "_bucket")
-              .cogroup(tree_copies.groupBy(*ENTITY, "_bucket"))
+              .cogroup(tree_copies.repartition(parts, *ENTITY, "_bucket").groupBy(*ENTITY, "_bucket"))
               .applyInPandas(_score, "_rid long, site_id long, cat_id int, score double"))
     return rows.join(scores, ["_rid", *ENTITY]).drop("_rid")
 

@@ -225,7 +225,7 @@ def project_2d(images: DataFrame) -> DataFrame:
     depends on the 768 dimensions, not on the number of images).  Each
     axis's sign puts the image with the smallest path on its non-negative side.
     """
-    vecs = pixel_vectors(images)
+    vecs = pixel_vectors(images).select("path", "label", "features").persist()
     model = Pipeline(stages=[
         StandardScaler(inputCol="features", outputCol="_centred", withMean=True, withStd=False),
         PCA(k=2, inputCol="_centred", outputCol="_pc")]).fit(vecs)
@@ -251,16 +251,19 @@ def colour_features(images: DataFrame) -> DataFrame:
     return images.withColumn("features", array_to_vector(values))
 
 
-def train_classifier(images: DataFrame, split: DataFrame, max_iter: int = 200, reg: float = 0.01) -> DataFrame:
+def train_classifier(images: DataFrame, split: DataFrame, max_iter: int = 60, reg: float = 0.01) -> DataFrame:
     """Multinomial logistic regression on the train split; predicted label and confidence per test image.
 
     L-BFGS on a fixed data set is deterministic, so reruns give the same predictions.
     """
-    data = colour_features(pixel_vectors(images).drop("features")).join(split.select("path", "split"), "path")
+    data = (colour_features(pixel_vectors(images).drop("features")).join(split.select("path", "split"), "path")
+            .select("path", "label", "split", "features").persist())
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
     indexer = StringIndexer(inputCol="label", outputCol="_y", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="features", labelCol="_y", family="multinomial",
                             maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=True)
+    # The optimiser makes one pass per iteration; the persisted features keep
+    # those passes from decoding the images again.
     model = Pipeline(stages=[indexer, lr]).fit(train)
     labels = model.stages[0].labels
     scored = model.transform(test)

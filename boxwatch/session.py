@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with
 # skew-join splitting and runtime (size-checked) broadcast conversion.
+# Partition coalescing stays off: it merges the small shuffles in front of
+# the Python stages (folds, forests, image decoding) into one partition and
+# runs them serially; size spark.sql.shuffle.partitions to the cluster.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -76,3 +79,13 @@ def ship_package(spark: SparkSession) -> None:
                                   os.path.basename(package))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def python_partitions(spark: SparkSession) -> int:
+    """Partition count for stages that run Python per group or per row.
+
+    The session's shuffle partition count is used as given: adaptive
+    execution would otherwise merge small shuffles into one or two
+    partitions and run the Python work serially.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -31,7 +31,7 @@ def daily_from(rows: DataFrame) -> DataFrame:
 
 
 def start_daily_features(visit_stream: DataFrame, roster: DataFrame, out: str, run=run_until_done,
-                         report_days: int = 14, max_refresh: int = 7):
+                         report_days: int = 14, max_refresh: int = 3):
     """Maintain ``out/daily`` (by date) and ``out/alerts`` (by report date) from a visit stream.
 
     Every micro-batch lands in ``out/visits`` partitioned by date; then each
