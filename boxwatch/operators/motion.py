@@ -82,12 +82,12 @@ def burst_summary(triggers: DataFrame, photos: DataFrame, rules: MotionRules = M
     merged per device in time order and each photo takes the last trigger.
     """
     span_us = rules.burst_frames * rules.burst_gap_ms * 1000 + 1_000_000
-    shots = (photos.filter(F.col("path").startswith("captures/"))
-             .select(F.split("path", "/")[1].alias("_hex"), F.col("modified").alias("ts")))
-    ids = triggers.select("device_id").distinct().withColumn("_hex", device_hex(F.col("device_id")))
-    # A photo stamped at the trigger instant belongs to it, so triggers (kind 0) sort first.
-    shots = shots.join(ids, "_hex").select("device_id", "ts", F.lit(None).cast("long").alias("trigger_no"),
-                                             F.lit(1).alias("_kind"))
+    # The capture folder is the device id in hexadecimal.
+    folder = F.split("path", "/")[1]
+    shots = (photos.filter(F.col("path").startswith("captures/") & folder.rlike("^[0-9a-fA-F]{1,16}$"))
+             .select(F.conv(folder, 16, 10).cast("long").alias("device_id"), F.col("modified").alias("ts"))
+             # A photo stamped at the trigger instant belongs to it, so triggers (kind 0) sort first.
+             .select("device_id", "ts", F.lit(None).cast("long").alias("trigger_no"), F.lit(1).alias("_kind")))
     # File times have whole seconds, so triggers are matched at second precision.
     marks = triggers.select("device_id", F.date_trunc("second", "ts").alias("ts"), "trigger_no",
                             F.lit(0).alias("_kind"))
