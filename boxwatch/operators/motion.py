@@ -67,11 +67,6 @@ def capture_triggers(polls: DataFrame, rules: MotionRules = MotionRules()) -> Da
     return _accept(candidates, rules.edge_cooldown_s, "trigger_no")
 
 
-def device_hex(device_id: Column) -> Column:
-    """Folder name of a device's captures: its id in lower-case hexadecimal, 12 digits."""
-    return F.lpad(F.lower(F.hex(device_id)), 12, "0")
-
-
 def burst_summary(triggers: DataFrame, photos: DataFrame, rules: MotionRules = MotionRules(),
                   registry: DataFrame | None = None) -> DataFrame:
     """Photos each accepted trigger's burst saved, out of ``burst_frames``, with running totals.

@@ -29,7 +29,7 @@ def chunked(df: DataFrame, key: str = "device_id", ts: str = "ts", chunk_s: int
     Copies of a row share its timestamp and so its chunk, which lets the
     de-duplication run inside the same partitioning.
     """
-    out = df.withColumn(CHUNK, F.floor(F.unix_micros(F.col(ts)) / F.lit(chunk_s * 1_000_000)))
+    out = df.withColumn(CHUNK, chunk_of(F.col(ts), chunk_s))
     out = out.repartition(key, CHUNK)
     if distinct_on:
         out = out.dropDuplicates([key, CHUNK, *distinct_on])

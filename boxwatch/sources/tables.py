@@ -40,11 +40,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder`` as a DataFrame with UTC timestamps."""
     return with_utc_timestamps(spark.read.parquet(table_path(folder, name)))
 
-
-def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows that repeat ``keys`` are re-deliveries of one row: keep one.
-
-    The aggregate de-duplicates map-side first, so a key delivered many
-    times never crowds one task.
-    """
-    return df.dropDuplicates(keys)

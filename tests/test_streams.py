@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from boxwatch.operators import detection, live, motion
@@ -12,15 +12,14 @@ from boxwatch.sources.tables import read_table
 from boxwatch.streaming import daily, monitor
 from boxwatch.streaming import detection as sdet
 from boxwatch.streaming import ingest as sing
-from boxwatch.streaming.common import run_until_done, table_stream
+from boxwatch.streaming.common import table_stream
 
 from .compare import assert_rows_equal
 
 
 def _cut(spark, df, folder, parts, order):
     """Write ``df`` as ``parts`` files in a folder, one per slice of ``order``, oldest slice first."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
     for p in range(1, parts + 1):
         ranked.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(folder)
 

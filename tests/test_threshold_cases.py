@@ -1,6 +1,5 @@
 """Cases derived by hand on each side of every threshold of the firmware and the analyzer."""
 
-import math
 from datetime import date, datetime, timedelta
 
 import pytest
