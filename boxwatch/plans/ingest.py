@@ -99,3 +99,25 @@ def ingest_serial_logs(spark: SparkSession, folder: str) -> DataFrame:
     paths = run_ingest(read_table(spark, folder, "device_logs"), read_table(spark, folder, "device_registry"),
                        read_table(spark, folder, "household_roster"), out)
     return spark.read.parquet(paths["visits"])
+
+
+LOG_ERROR_SUMMARY_SQL = rf"""WITH c AS (SELECT device_id, seq, count(*) AS copies, any_value(line) AS line
+            FROM device_logs GROUP BY device_id, seq),
+  s AS (SELECT *, regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS s FROM c),
+  k AS (SELECT *, {_KIND} AS kind, substr(s, 7) AS j,
+               regexp_replace(regexp_extract(line, '(?s)^.*val:(.*)$', 1), '^\s+|\s+$', '', 'g') AS tail FROM s),
+  f AS (SELECT *,
+          CASE WHEN kind <> 'visit' THEN false WHEN NOT json_valid(j) THEN true
+               ELSE NOT coalesce(json_type(j) = 'OBJECT'
+                 AND {_typed('cat_id', _INT)} AND {_typed('entry_ms', _INT)} AND {_typed('exit_ms', _INT)}
+                 AND {_typed('conf', _NUM)} AND {_typed('duration_s', _NUM)} AND {_typed('cat_weight_g', _NUM)}
+                 AND {_typed('excrement_g', _NUM)}, false) END AS bad_visit,
+          kind = 'reading' AND NOT coalesce(
+            regexp_full_match(tail, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            AND isfinite(TRY_CAST(tail AS DOUBLE)), false) AS bad_reading
+        FROM k)
+SELECT device_id, count(*) FILTER (WHERE kind = 'visit') AS visit_lines,
+       count(*) FILTER (WHERE kind = 'tare') AS tare_lines, count(*) FILTER (WHERE kind = 'reading') AS reading_lines,
+       count(*) FILTER (WHERE kind = 'other') AS other_lines, count(*) FILTER (WHERE bad_visit) AS bad_visits,
+       count(*) FILTER (WHERE bad_reading) AS bad_readings, sum(copies) - count(*) AS repeated
+FROM f GROUP BY device_id"""
