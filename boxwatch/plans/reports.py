@@ -431,3 +431,23 @@ def health_report(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "health_report")
     paths = run_health_report(_visits(spark, folder), _roster(spark, folder), out)
     return spark.read.parquet(paths["summary"])
+
+
+ALERT_BASELINE_SHIFT_SQL = f"""WITH {_V}, {_ROSTER},
+  e AS (SELECT v.*, timestamp >= TIMESTAMP '2025-09-28 00:00:00' AS recent FROM v JOIN r USING (site_id, cat_id)),
+  s AS (SELECT site_id, cat_id,
+               avg(duration_s) FILTER (WHERE recent) AS r_dur, avg(duration_s) FILTER (WHERE NOT recent) AS b_dur,
+               count(*) FILTER (WHERE recent) / 3.0 AS r_freq, count(*) FILTER (WHERE NOT recent) / 11.0 AS b_freq,
+               avg(cat_weight_g) FILTER (WHERE recent) AS r_w, avg(cat_weight_g) FILTER (WHERE NOT recent) AS b_w,
+               count(DISTINCT CASE WHEN NOT recent THEN CAST(timestamp AS DATE) END) AS b_days
+        FROM e GROUP BY site_id, cat_id HAVING b_days >= 3),
+  m AS (SELECT site_id, cat_id, 'duration' AS metric, r_dur AS recent, b_dur AS baseline,
+               CASE WHEN b_dur <> 0 THEN r_dur / b_dur END AS shift, 1.5 AS threshold FROM s
+        UNION ALL SELECT site_id, cat_id, 'frequency', r_freq, b_freq,
+               CASE WHEN b_freq <> 0 THEN r_freq / b_freq END, 1.5 FROM s
+        UNION ALL SELECT site_id, cat_id, 'weight_change', r_w, b_w, r_w - b_w, 150.0 FROM s)
+SELECT site_id, cat_id AS entity_id, metric, CAST(recent AS DOUBLE) AS recent, CAST(baseline AS DOUBLE) AS baseline,
+       CAST(shift AS DOUBLE) AS shift, CAST(threshold AS DOUBLE) AS threshold, 'warning' AS level
+FROM m WHERE shift IS NOT NULL
+  AND CASE WHEN metric = 'weight_change' THEN abs(shift) > threshold
+           ELSE shift > threshold OR shift < 1.0 / threshold END"""
