@@ -65,6 +65,10 @@ class DetectorRules:
     cam_min_conf: float = 0.6
     weight_match_conf: float = 0.85
     default_tolerance_g: float = 300.0
+    # The firmware pushes the entering sample into the ring before saving the
+    # baseline, which lifts it by ~215 g and clamps ordinary deposits to 0;
+    # True leaves that sample out.
+    clean_baseline: bool = False
 
 
 @dataclass(frozen=True)

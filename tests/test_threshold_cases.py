@@ -72,6 +72,13 @@ def test_one_visit_end_to_end(spark):
         (30.0, 4310.0, 0.0, 1, "WEIGHT", 0.85)
 
 
+def test_clean_baseline_keeps_the_deposit(spark):
+    from boxwatch.config import DetectorRules
+
+    e = _one_visit(spark, TRACE, rules=DetectorRules(clean_baseline=True)).collect()[0]
+    assert e.before_g == 0.0 and e.after_g == 40.0  # deposit = after - before = 40 g
+
+
 def test_false_alarm_no_entry_and_unfinished(spark):
     alarm = TRACE[:21] + [0.0] + TRACE[22:]
     assert [e.outcome for e in _one_visit(spark, alarm).collect()][0] == "false_alarm"
