@@ -209,3 +209,11 @@ def test_quiet_sites_get_one_info_row(spark):
     window = ReportWindow()
     out = alerts.health_alerts(v, ro, alerts.rule_alerts(v, ro, window.yesterday)).collect()
     assert sorted((r.site_id, r.rule, r.level) for r in out) == [(1, "all_clear", "info"), (2, "no_records", "info")]
+
+
+def test_missing_day_fires_only_when_filled(spark):
+    data = [visit(datetime(2025, 9, 29, 6))]
+    v, ro = visit_frame(spark, data), roster(spark)
+    assert alerts.alert_frequency(v, ro, date(2025, 9, 30)).count() == 0
+    filled = alerts.alert_frequency(v, ro, date(2025, 9, 30), fill_missing_days=True).collect()
+    assert sorted((r.entity_id, r.level, r.value) for r in filled) == [(1, "info", 0.0), (2, "info", 0.0)]
