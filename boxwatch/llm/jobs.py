@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwatch.llm import bpe, exact, mixing, simhash, token_counts, topk
+from boxwatch.llm import bpe, exact, licences, mixing, ngram_scores, pages, quality, simhash, token_counts, topk
 from boxwatch.llm.common import read
 
 TOKEN_LIMIT = 1024
@@ -17,6 +17,23 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def good_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents; good ones are of high quality and not toxic."""
+    return read(spark, folder, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance for a corpus like the good labelled ones, and whether it is kept."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return quality.resample(documents, good_labels(spark, folder)).drop("text")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's mean log score under the corpus's own n-gram counts."""
+    return ngram_scores.score(read(spark, folder, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     return (simhash.near_duplicates(read(spark, folder, "documents"))
@@ -28,6 +45,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(read(spark, folder, "documents")).drop("source")
 
 
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return licences.find_licences(read(spark, folder, "documents"), licences.notices(spark))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    source = read(spark, folder, "pages").select("page_id", "url", "html")
+    return pages.extract(source).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which copy of its text stays."""
     return exact.duplicate_groups(read(spark, folder, "documents"))
