@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwatch.llm.common import written
@@ -40,13 +40,19 @@ def notices(spark: SparkSession) -> DataFrame:
 def with_shingles(df: DataFrame) -> DataFrame:
     """Adds ``shingles``; texts of fewer than five words have none."""
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    count = F.size("words") - (SHINGLE - 1)
-    return (df.withColumn("words", words)
-            .withColumn("shingles", F.when(count > 0, F.transform(
-                F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-                lambda i: F.xxhash64(*[F.get("words", i + (k - 1)) for k in range(SHINGLE)])))
-                .otherwise(F.array().cast("array<bigint>")))
-            .drop("words"))
+
+    def hashes(words):
+        count = F.size(words) - (SHINGLE - 1)
+        return F.when(count > 0, F.transform(
+            F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))),
+            lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)])))
+
+    return df.withColumn("shingles", F.coalesce(_once(words, hashes), F.array().cast("array<bigint>")))
+
+
+def _once(value: Column, function) -> Column:
+    """``function(value)`` with ``value`` bound to a variable, so it is computed once per row."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
 
 
 def band_values(df: DataFrame, *columns: str) -> DataFrame:
@@ -59,9 +65,9 @@ def band_values(df: DataFrame, *columns: str) -> DataFrame:
     """
     masks = [int.from_bytes((0x9E3779B97F4A7C15 * (k + 1) % 2**64).to_bytes(8, "big"), "big", signed=True)
              for k in range(BANDS)]
-    starts = F.sequence(F.lit(0), F.greatest(F.size("shingles") - 1, F.lit(0)), F.lit(WINDOW))
-    windows = (df.where(F.size("shingles") > 0)
-               .select(*columns, F.explode(F.transform(starts, lambda s: F.slice("shingles", s + 1, WINDOW))).alias("w"))
+    windows = _once(F.col("shingles"), lambda s: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(s), F.lit(1)), F.lit(WINDOW)), lambda start: F.slice(s, start, WINDOW)))
+    windows = (df.select(*columns, F.explode(windows).alias("w")).where(F.size("w") > 0)
                .select(*columns, *[F.get("w", F.lit(k)).alias(f"h{k}") for k in range(WINDOW)]))
     lowest = [F.least(*[F.col(f"h{k}").bitwiseXOR(F.lit(mask)) for k in range(WINDOW)]) for mask in masks]
     return windows.select(*columns, F.explode(F.array(*[F.xxhash64(F.lit(k), low) for k, low in enumerate(lowest)]))

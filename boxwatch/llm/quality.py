@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boxwatch.session import ship_package
 
@@ -76,7 +77,7 @@ def with_importance(df: DataFrame, weights: np.ndarray, text: str = "text", name
     ship_package(spark)
     shared = spark.sparkContext.broadcast(weights)
     source = df.drop(name)
-    schema = source.schema.add(name, "double")
+    schema = T.StructType([*source.schema.fields, T.StructField(name, T.DoubleType())])
 
     def run(batches):
         features = Features()
