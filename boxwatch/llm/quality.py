@@ -101,7 +101,11 @@ def cut_score(scored: DataFrame, good: str = "good") -> float:
     if rows.empty:
         return float("-inf")
     above = rows["gain"][::-1].cumsum()[::-1]
-    return float(rows["tenth"][above.idxmax()]) / 10
+    lowest = above.idxmax()
+    if lowest == 0:
+        return float("-inf")
+    # Halfway to the next score below, so noise does not decide clear cases.
+    return float(rows["tenth"][lowest] + rows["tenth"][lowest - 1] + 1) / 20
 
 
 def resample(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
