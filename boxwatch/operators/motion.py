@@ -95,7 +95,7 @@ def burst_summary(triggers: DataFrame, photos: DataFrame, rules: MotionRules = M
              .groupBy("device_id", F.col("_owner.trigger_no").alias("trigger_no"))
              .agg(F.count(F.lit(1)).alias("_shots")))
     per = (triggers.join(saved, ["device_id", "trigger_no"], "left")
-           .withColumn("photos_saved", F.least(F.coalesce(F.col("_shots"), F.lit(0)), F.lit(rules.burst_frames)))
+           .withColumn("photos_saved", F.coalesce(F.col("_shots"), F.lit(0)))
            .withColumn(S.CHUNK, S.chunk_of(F.col("ts"))).repartition("device_id", S.CHUNK))
     totals = S.with_running(per, {"photos_total": F.col("photos_saved")}, order=("ts", "seq"))
     return totals.select("device_id", "trigger_no", "seq", "ts", "manual", "photos_saved",

@@ -79,11 +79,11 @@ def parse_readings(logs: DataFrame) -> DataFrame:
 def _payload_ok(payload: Column) -> Column:
     """True when ``payload`` is one complete JSON object whose values have the wire types."""
     parsed = F.from_json(payload, _PAYLOAD_SCHEMA, _JSON_OPTIONS)
-    # Wrapping in brackets makes text after the object a syntax error.
-    whole = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(T.StringType()),
+    # As the first of two array elements, text after the object changes the count or is a syntax error.
+    whole = F.from_json(F.concat(F.lit("["), payload, F.lit(",0]")), T.ArrayType(T.StringType()),
                         {"allowSingleQuotes": "false"})
     ok = (strip_ws(payload).startswith("{") & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-          & (F.size(whole) == 1))
+          & (F.size(whole) == 2))
     return F.coalesce(ok, F.lit(False))
 
 
