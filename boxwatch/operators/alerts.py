@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwatch.config import AlertRules
@@ -57,7 +57,7 @@ def alert_deposit(v: DataFrame, roster: DataFrame, rules: AlertRules = AlertRule
                   F.when(low, rules.deposit_low_g).otherwise(rules.deposit_high_g))
 
 
-def alert_frequency(v: DataFrame, roster: DataFrame, yesterday: date,
+def alert_frequency(v: DataFrame, roster: DataFrame, yesterday: date | Column,
                     rules: AlertRules = AlertRules(), fill_missing_days: bool = False) -> DataFrame:
     """Visits of the day before ``as_of`` above ``daily_visits_high``.
 
@@ -133,7 +133,7 @@ def health_alerts(v: DataFrame, roster: DataFrame, rule_rows: dict[str, DataFram
     return fired.unionByName(info)
 
 
-def rule_alerts(v: DataFrame, roster: DataFrame, yesterday: date,
+def rule_alerts(v: DataFrame, roster: DataFrame, yesterday: date | Column,
                 rules: AlertRules = AlertRules()) -> dict[str, DataFrame]:
     """The five rule outputs of one report input, keyed by rule name."""
     trend = weight_trend(daily_features(v), roster, rules)

@@ -2,11 +2,13 @@
 
 import os
 import tempfile
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boxwatch.operators import detection, live, motion
+from boxwatch.config import ReportWindow
+from boxwatch.operators import alerts, detection, live, motion, visits
 from boxwatch.sources import logs as L
 from boxwatch.sources.tables import read_table
 from boxwatch.streaming import daily, monitor
@@ -38,71 +40,97 @@ def test_ingest_random_cuts_and_restart(spark, sf0001):
     _cut(spark, doubled, src, 4, F.xxhash64("device_id", "seq", F.rand(7)))
     files = sorted(os.path.join(src, f) for f in os.listdir(src) if f.endswith(".parquet"))
     schema_from = os.path.join(sf0001, "device_logs.parquet")
-    ck, visits, rejects = os.path.join(out, "ck"), os.path.join(out, "visits"), os.path.join(out, "rejects")
+    ck, stored, rejects = os.path.join(out, "ck"), os.path.join(out, "visits"), os.path.join(out, "rejects")
     # First run sees half the files; the restart picks up the rest from the checkpoint.
     first = os.path.join(base, "first")
     os.makedirs(first)
     for f in files[:2]:
         os.link(f, os.path.join(first, os.path.basename(f)))
-    sing.start_visit_ingest(table_stream(spark, first, schema_from, 1), reg, ro, visits, rejects, ck)
+    sing.start_visit_ingest(table_stream(spark, first, schema_from, 1), reg, ro, stored, rejects, ck)
     for f in files[2:]:
         os.link(f, os.path.join(first, os.path.basename(f)))
-    sing.start_visit_ingest(table_stream(spark, first, schema_from, 1), reg, ro, visits, rejects, ck)
+    sing.start_visit_ingest(table_stream(spark, first, schema_from, 1), reg, ro, stored, rejects, ck)
     want, want_rejects = L.ingest_visits(logs, reg, ro)
-    got = spark.read.parquet(visits).select(*L.VISIT_COLUMNS)
+    got = spark.read.parquet(stored).select(*L.VISIT_COLUMNS)
     assert_rows_equal(got.collect(), want.collect())
     assert spark.read.parquet(rejects).count() == want_rejects.count()
 
 
-def test_detection_out_of_order_cuts(spark, sf0001):
-    s, t, p = (read_table(spark, sf0001, n) for n in ("weight_samples", "tare_events", "cam_packets"))
-    reg, ro = read_table(spark, sf0001, "device_registry"), read_table(spark, sf0001, "household_roster")
-    base, src, out = _dirs()
-    _cut(spark, s, os.path.join(src, "s"), 3, F.xxhash64("seq", F.rand(3)))
-    control = os.path.join(src, "control")
-    spark.createDataFrame([], "ts timestamp").write.parquet(control)
+def _late(spark, df, folder):
+    """Files in shuffled order, with some rows sent twice and most of one device's rows in the last file."""
+    one = df.agg(F.min("device_id")).first()[0]
+    held = (F.col("device_id") == one) & (F.col("seq") % 5 > 0)
+    rest = df.where(~held)
+    _cut(spark, rest.unionByName(rest.where("seq % 7 = 0")), folder, 2, F.xxhash64("seq", F.rand(3)))
+    last = os.path.join(os.path.dirname(folder), "held-" + os.path.basename(folder))
+    df.where(held).coalesce(1).write.parquet(last)
+    return last
 
-    def rows():
-        return sdet.detector_rows(
-            table_stream(spark, os.path.join(src, "s"), None, 1),
-            table_stream(spark, os.path.join(sf0001, "tare_events.parque[t]")),
-            table_stream(spark, os.path.join(sf0001, "cam_packets.parque[t]")),
-            table_stream(spark, control, None, 1))
-
-    # Rows arrive in any order, so nothing is released before the input is
-    # complete: a first run buffers everything, then the flush marker is
-    # dropped and the query restarts from its checkpoint.
-    sdet.start_visit_detection(rows(), reg, ro, out, lateness="3650 days")
-    assert not os.path.exists(os.path.join(out, "visits")) or \
-        spark.read.parquet(os.path.join(out, "visits")).count() == 0
-    sdet.write_flush_marker(spark, control)
-    sdet.start_visit_detection(rows(), reg, ro, out, lateness="3650 days")
-    got = spark.read.parquet(os.path.join(out, "visits")).select(*detection.VISIT_COLUMNS)
-    want = detection.fuse_visits(detection.detect_episodes(s, t), p, reg, ro)
-    assert_rows_equal(got.collect(), want.collect())
 
+def _deliver(last, folder):
+    for name in os.listdir(last):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(last, name), os.path.join(folder, name))
 
-def test_monitors_time_ordered_cuts(spark, sf0001):
-    s = read_table(spark, sf0001, "weight_samples")
-    polls = read_table(spark, sf0001, "motion_polls")
-    base, src, out = _dirs()
-    _cut(spark, s, os.path.join(src, "s"), 3, F.col("ts"))
-    _cut(spark, polls.unionByName(polls.limit(50)), os.path.join(src, "m"), 3, F.col("ts"))
-    monitor.start_weight_monitor(table_stream(spark, os.path.join(src, "s"), None, 1), out)
-    got = monitor.latest_monitor(spark.read.parquet(os.path.join(out, "monitor")))
-    assert_rows_equal(got.collect(), live.live_weight_monitor(s).collect())
-    monitor.start_capture_triggers(table_stream(spark, os.path.join(src, "m"), None, 1), out)
-    got = spark.read.parquet(os.path.join(out, "triggers"))
-    assert_rows_equal(got.collect(), motion.capture_triggers(polls).collect())
 
+def test_detection_with_late_rows_and_restart(spark, sf0001):
+    s, t, p = (read_table(spark, sf0001, n) for n in ("weight_samples", "tare_events", "cam_packets"))
+    reg, ro = read_table(spark, sf0001, "device_registry"), read_table(spark, sf0001, "household_roster")
+    base, src, out = _dirs()
+    feed = os.path.join(src, "s")
+    last = _late(spark, s, feed)
 
-def test_daily_features_late_rows_and_replays(spark, sf0001):
+    def start():
+        sdet.start_visit_detection(sdet.detector_rows(
+            table_stream(spark, feed, None, 1),
+            table_stream(spark, os.path.join(sf0001, "tare_events.parque[t]")),
+            table_stream(spark, os.path.join(sf0001, "cam_packets.parque[t]"))), out)
+
+    start()
+    _deliver(last, feed)
+    start()
+    want = detection.fuse_visits(detection.detect_episodes(s, t), p, reg, ro).collect()
+    assert want
+    assert_rows_equal(sdet.detected_visits(spark, out, reg, ro).collect(), want)
+
+
+def test_monitors_with_late_rows_and_restart(spark, sf0001):
+    s, polls = read_table(spark, sf0001, "weight_samples"), read_table(spark, sf0001, "motion_polls")
+    for df, start, found, want in (
+            (s, monitor.start_weight_monitor, monitor.latest_monitor, live.live_weight_monitor(s)),
+            (polls, monitor.start_capture_triggers, monitor.accepted_triggers, motion.capture_triggers(polls))):
+        base, src, out = _dirs()
+        feed = os.path.join(src, "feed")
+        last = _late(spark, df, feed)
+        start(table_stream(spark, feed, None, 1), out)
+        _deliver(last, feed)
+        start(table_stream(spark, feed, None, 1), out)
+        assert_rows_equal(found(spark, out).collect(), want.collect())
+
+
+def test_daily_features_and_alerts_of_every_closed_day(spark, sf0001):
     v = read_table(spark, sf0001, "visit_records")
     ro = read_table(spark, sf0001, "household_roster")
     base, src, out = _dirs()
     _cut(spark, v.unionByName(v.limit(20)), src, 3, F.rand(11))
     daily.start_daily_features(table_stream(spark, src, None, 1), ro, out)
     got = spark.read.parquet(os.path.join(out, "daily")).select(*daily.DAILY_COLUMNS)
-    want = daily.daily_from(v.drop("date") if "date" in v.columns else v)
-    assert_rows_equal(got.collect(), want.collect())
-    assert spark.read.parquet(os.path.join(out, "alerts")).count() > 0
+    assert_rows_equal(got.collect(), daily.daily_from(v).collect())
+    reports = spark.read.parquet(os.path.join(out, "alerts")).select(*daily.ALERT_COLUMNS).persist()
+    first, newest = v.agg(F.min(F.to_date("timestamp")), F.max(F.to_date("timestamp"))).first()
+    assert {r.report_date for r in reports.select("report_date").distinct().collect()} == {
+        first + timedelta(days=i) for i in range((newest - first).days)}
+    for day in (first, first + timedelta(days=9), newest - timedelta(days=1)):
+        window = ReportWindow(as_of=datetime.combine(day + timedelta(days=1), time()), days=14)
+        rows = visits.report_visits(v, window)
+        want = alerts.health_alerts(rows, ro, alerts.rule_alerts(rows, ro, day))
+        assert_rows_equal(reports.where(F.col("report_date") == day).drop("report_date").collect(), want.collect())
+
+
+def test_reports_due():
+    day = [date(2025, 9, 1) + timedelta(days=i) for i in range(40)]
+    assert daily.due_reports((None, None), (day[0], day[2]), [day[0], day[2]]) == day[:2]
+    # A gap without visits is reported too, and the newest day stays open.
+    assert daily.due_reports((day[0], day[2]), (day[0], day[30]), [day[30]]) == day[2:30]
+    # A late visit renews the 14 reports that cover it.
+    assert daily.due_reports((day[0], day[30]), (day[0], day[30]), [day[5]]) == day[5:19]
