@@ -212,6 +212,14 @@ def image_features(images: DataFrame, rules: DatasetRules = DatasetRules()) -> D
                          resize("width", "height", "pixels").alias("features"))
 
 
+def resized(images: DataFrame, size: int) -> DataFrame:
+    """Images with ``pixels`` of ``size`` x ``size``; those of another size are scaled and centre-cropped."""
+    resize = F.pandas_udf(lambda w, h, p: _resize_series(w, h, p, size), T.ArrayType(T.FloatType()))
+    fits = (F.col("width") == size) & (F.col("height") == size)
+    scaled = F.transform(resize("width", "height", "pixels"), lambda x: F.round(x * 255).cast("int"))
+    return images.withColumn("pixels", F.when(fits, F.col("pixels")).otherwise(scaled))
+
+
 def pixel_vectors(images: DataFrame) -> DataFrame:
     """16x16 images as ``features`` vectors of RGB values scaled to 0-1."""
     return (images.filter((F.col("width") == 16) & (F.col("height") == 16))
@@ -256,7 +264,7 @@ def train_classifier(images: DataFrame, split: DataFrame, max_iter: int = 60, re
 
     L-BFGS on a fixed data set is deterministic, so reruns give the same predictions.
     """
-    data = (colour_features(pixel_vectors(images).drop("features")).join(split.select("path", "split"), "path")
+    data = (colour_features(resized(images, 16)).join(split.select("path", "split"), "path")
             .select("path", "label", "split", "features").persist())
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
     indexer = StringIndexer(inputCol="label", outputCol="_y", stringOrderType="alphabetAsc")

@@ -7,6 +7,8 @@ white space at both ends; the tests are case-sensitive.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +35,9 @@ VISIT_FIELDS = [
 _CORRUPT = "_corrupt"
 _PAYLOAD_SCHEMA = T.StructType([T.StructField(n, t) for n, t, _ in VISIT_FIELDS]
                                + [T.StructField(_CORRUPT, T.StringType())])
-# Strict JSON, as a standard parser reads it: no single quotes, no comments.
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+# Strict JSON, as a standard parser reads it: no single quotes, no comments, no NaN or Infinity.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
 
 VISIT_COLUMNS = ["device_id", "seq", "site_id", "ts", "entity_id", "entity_name", "method", "confidence",
                  "duration_s", "weight_g", "deposit_g", "entry_ms", "exit_ms"]
@@ -82,9 +85,13 @@ def _payload_ok(payload: Column) -> Column:
     # As the first of two array elements, text after the object changes the count or is a syntax error.
     whole = F.from_json(F.concat(F.lit("["), payload, F.lit(",0]")), T.ArrayType(T.StringType()),
                         {"allowSingleQuotes": "false"})
+    # A string field would take any value as text, so its own type is looked up.
+    value = F.try_parse_json(payload)
+    texts = [F.coalesce(F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")), F.lit("VOID"))
+             .isin("STRING", "VOID") for name, kind, _ in VISIT_FIELDS if kind == T.StringType()]
     ok = (strip_ws(payload).startswith("{") & parsed.isNotNull() & parsed[_CORRUPT].isNull()
           & (F.size(whole) == 2))
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(functools.reduce(Column.__and__, texts, ok), F.lit(False))
 
 
 def split_visit_lines(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -102,3 +102,10 @@ def test_classifier_dataset_drops_repeated_content(spark, files):
     out = D.classifier_dataset(files)
     images = D.decoded_images(files).withColumn("d", F.sha2("content", 256))
     assert out.count() == images.select("label", "d").distinct().count()
+
+
+def test_images_of_other_sizes_are_scaled(spark):
+    rows = [("a", 16, 16, [7] * 768), ("b", 48, 32, [9] * (48 * 32 * 3)), ("c", 5, 8, [200] * 120)]
+    images = spark.createDataFrame(rows, "path string, width int, height int, pixels array<int>")
+    got = {r.path: r.pixels for r in D.resized(images, 16).collect()}
+    assert got == {"a": [7] * 768, "b": [9] * 768, "c": [200] * 768}

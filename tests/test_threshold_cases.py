@@ -217,3 +217,14 @@ def test_missing_day_fires_only_when_filled(spark):
     assert alerts.alert_frequency(v, ro, date(2025, 9, 30)).count() == 0
     filled = alerts.alert_frequency(v, ro, date(2025, 9, 30), fill_missing_days=True).collect()
     assert sorted((r.entity_id, r.level, r.value) for r in filled) == [(1, "info", 0.0), (2, "info", 0.0)]
+
+
+# Payloads made up for the test: wrong types, no number, or text after the object.
+@pytest.mark.parametrize("payload, bad", [
+    ('{"cat":"Mia","conf":0.5}', 0), ('{"cat":null}', 0), ('{}', 0),
+    ('{"cat":5}', 1), ('{"method":7}', 1), ('{"cat":{"a":1}}', 1), ('{"conf":NaN}', 1), ('{"conf":"NaN"}', 1),
+    ('{"conf":"Infinity"}', 1), ('{"cat_id":1}]', 1)])
+def test_visit_payload_types(spark, payload, bad):
+    lines = spark.createDataFrame([(1, at(0), 1, "visit:" + payload)], logs.LOG_SCHEMA)
+    assert logs.log_error_summary(lines).first().bad_visits == bad
+    assert logs.split_visit_lines(logs.tag_lines(lines))[1].count() == bad
