@@ -37,7 +37,7 @@ def exploded_grams(df: DataFrame) -> DataFrame:
                 grams, owners = [], []
                 for i, text in enumerate(part, start):
                     words = text.lower().split()
-                    for word in set(words) - known.keys():
+                    for word in {w for w in words if w not in known}:
                         known[word] = xxhash.xxh32_intdigest(word) or 1
                     ids = np.array([known[w] for w in words], np.uint64)
                     found = np.r_[ids, ids[:-1] << np.uint64(32) | ids[1:]]
