@@ -11,6 +11,7 @@ SHINGLE = 5
 WINDOW = 4
 BANDS = 24
 CONTAINED = 0.8
+SMALL_TEMPLATES = 100
 
 # Customary notices by SPDX identifier.
 NOTICES = [
@@ -82,9 +83,16 @@ def find_licences(df: DataFrame, templates: DataFrame, key: str = "doc_id", text
     texts = with_shingles(df.select(F.col(key).alias("_id"), F.col(text).alias("text"))).drop("text")
     known = with_shingles(templates).select("notice", "licence", F.col("shingles").alias("wanted"))
     bands = band_values(with_shingles(templates), "notice").distinct()
-    met = written(band_values(texts, "_id").join(bands, "band").select("_id", "notice").distinct(), "licence-candidates")
+    verified = texts
+    if templates.count() <= SMALL_TEMPLATES:
+        # Then neither the texts' bands nor shingles that no template has need a shuffle.
+        bands = F.broadcast(bands)
+        wanted = [row[0] for row in known.select(F.explode("wanted")).distinct().collect()]
+        verified = texts.withColumn("shingles", F.array_intersect(
+            "shingles", F.array(*map(F.lit, wanted)).cast("array<bigint>")))
+    met =written(band_values(texts, "_id").join(bands, "band").select("_id", "notice").distinct(), "licence-candidates")
     shared = F.size(F.array_intersect("wanted", "shingles")) / F.size(F.array_distinct("wanted"))
     pairs = met.join(known, "notice").withColumnRenamed("_id", "_met")
-    return (texts.join(pairs, F.col("_id").eqNullSafe(F.col("_met")))
+    return (verified.join(pairs, F.col("_id").eqNullSafe(F.col("_met")))
             .select(F.col("_id").alias(key), "notice", "licence", shared.alias("containment"))
             .where(F.col("containment") >= CONTAINED))
