@@ -31,7 +31,7 @@ class Features:
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
         tokens, known = TOKENS.findall(text.lower()), self._known
-        for token in set(tokens) - known.keys():
+        for token in {w for w in tokens if w not in known}:
             known[token] = zlib.crc32(token.encode("utf-8"))
         ids = np.array([known[t] for t in tokens], np.uint64)
         left, right = ids[:-1], ids[1:]

@@ -91,7 +91,7 @@ def count_tokens(df: DataFrame, vocabulary_file: str, text: str = "text", count:
                 if len(known) > CACHED_PIECES:
                     known = dict(special)
                 split = [vocab.pieces(t) for t in part]
-                new = list(set().union(*split) - known.keys())
+                new = [w for w in set().union(*split) if w not in known]
                 if new:
                     known.update(zip(new, count_pieces(table, new).tolist()))
                 totals += [sum(map(known.__getitem__, pieces)) for pieces in split]
