@@ -14,15 +14,18 @@ from boxwatch.llm.common import slices, written
 from boxwatch.session import ship_package
 
 BACKOFF = 0.4
-MIN_PAIRS = 2
+START = 0
 CACHED_WORDS = 500_000
 GRAMS = "gram bigint, total bigint, texts array<bigint>, times array<int>"
 
 
 def exploded_grams(df: DataFrame) -> DataFrame:
-    """Words and word pairs of ``df (row, text)``, with the rows that hold them and how often.
+    """Words and word pairs of ``df (row, text)``: their total and, by row, how often their log counts.
 
     Words are 32-bit hashes; a pair is its first word's hash above its second's.
+    A text's log score adds the log total of each pair and takes off that of the
+    pair's first word, so words mostly have negative ``times``. The first word's
+    own log total is added. ``START`` stands once in each text that has words.
     Each slice of texts lists a gram once, so a frequent gram stays few rows.
     """
     ship_package(df.sparkSession)
@@ -34,28 +37,35 @@ def exploded_grams(df: DataFrame) -> DataFrame:
             for start, part in slices(batch.column("text").to_pylist(), 4_000_000):
                 if len(known) > CACHED_WORDS:
                     known.clear()
-                grams, owners = [], []
+                grams, owners, signs = [], [], []
                 for i, text in enumerate(part, start):
                     words = text.lower().split()
                     for word in {w for w in words if w not in known}:
                         known[word] = xxhash.xxh32_intdigest(word) or 1
+                    if not words:
+                        continue
                     ids = np.array([known[w] for w in words], np.uint64)
-                    found = np.r_[ids, ids[:-1] << np.uint64(32) | ids[1:]]
-                    grams.append(found)
-                    owners.append(np.full(len(found), i))
-                gram, owner = np.concatenate(grams).view(np.int64), np.concatenate(owners)
-                if not len(gram):
+                    sign = np.ones(2 * len(ids), np.int32)
+                    sign[1:len(ids) + 1] = -1
+                    sign[1] += 1
+                    sign[len(ids)] += 1
+                    grams.append(np.r_[np.uint64(START), ids, ids[:-1] << np.uint64(32) | ids[1:]])
+                    owners.append(np.full(len(sign), i, np.int32))
+                    signs.append(sign)
+                if not grams:
                     continue
-                order = np.lexsort((owner, gram))
-                gram, owner = gram[order], owner[order]
-                first = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (owner[1:] != owner[:-1])])
-                times = np.diff(np.r_[first, len(gram)])
-                gram, owner = gram[first], owner[first]
-                lists = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
-                offsets = pa.array(np.r_[lists, len(gram)], pa.int32())
+                gram, owner, sign = np.concatenate(grams).view(np.int64), np.concatenate(owners), np.concatenate(signs)
+                order = np.argsort(gram, kind="stable")  # owners ascend already
+                gram, owner, sign = gram[order], owner[order], sign[order]
+                new = np.r_[True, gram[1:] != gram[:-1]]
+                lists = np.flatnonzero(new)
+                first = np.flatnonzero(new | np.r_[True, owner[1:] != owner[:-1]])
+                times = np.add.reduceat(sign, first)
+                first, times = first[times != 0], times[times != 0]
+                offsets = pa.array(np.r_[np.searchsorted(first, lists), len(first)], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram[lists]), pa.array(np.add.reduceat(times, lists)),
-                     pa.ListArray.from_arrays(offsets, pa.array(rows[owner])),
+                    [pa.array(gram[lists]), pa.array(np.diff(np.r_[lists, len(gram)])),
+                     pa.ListArray.from_arrays(offsets, pa.array(rows[owner[first]])),
                      pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32()))],
                     ["gram", "total", "texts", "times"])
 
@@ -63,42 +73,34 @@ def exploded_grams(df: DataFrame) -> DataFrame:
 
 
 def gram_weights(grams: DataFrame) -> DataFrame:
-    """``gram, weight``: what a gram adds to the log score of a text, each time it occurs.
+    """``gram, weight``: the log of a gram's total, and for ``START`` what is the same in every text.
 
-    A word adds the log of its backed-off share. A pair seen ``MIN_PAIRS`` times
-    adds what its own ratio gains over that; a rarer pair adds nothing.
+    Grams seen once are left out, as their log is 0.
     """
     is_word = F.shiftrightunsigned("gram", 32) == 0
     counts = written(grams.groupBy("gram").agg(F.sum("total").alias("total"))
-                     .where(is_word | (F.col("total") >= MIN_PAIRS)), "gram-counts")
-    words = counts.where(is_word)
-    total = words.agg(F.sum("total")).first()[0] or 1
-    alone = F.log(F.col("total") / F.lit(float(total))) + math.log(BACKOFF)
-    second = words.select(F.col("gram").alias("second"), alone.alias("alone"))
-    first = words.select(F.col("gram").alias("first"), F.col("total").alias("context"))
-    pairs = (counts.where(~is_word)
-             .withColumn("first", F.shiftrightunsigned("gram", 32))
-             .withColumn("second", F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)))
-             .join(first, "first").join(second, "second")
-             .select("gram", (F.log(F.col("total") / F.col("context")) - F.col("alone")).alias("weight")))
-    return words.select("gram", alone.alias("weight")).union(pairs)
+                     .where(is_word | (F.col("total") > 1)), "gram-counts")
+    total = counts.where(is_word & (F.col("gram") != START)).agg(F.sum("total")).first()[0] or 1
+    weight = F.when(F.col("gram") == START, math.log(BACKOFF / total)).otherwise(F.log("total"))
+    return counts.select("gram", weight.alias("weight")).where("weight != 0")
 
 
 def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``df``: its key, ``n_words`` and ``log_score``, the mean log score of a word.
 
     Words are split at white space with A-Z lower-cased. The counts cover all of
-    ``df``. A null or empty text has 0 words and a null score.
+    ``df``, so every pair of a text has been seen and only its first word, which
+    follows none, backs off. A null or empty text has 0 words and a null score.
     """
     rows = df.select(F.col(key).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
         "row", F.xxhash64("_id", "text"))
     grams = exploded_grams(rows)
-    is_word = F.shiftrightunsigned("gram", 32) == 0
     sums = (grams.join(gram_weights(grams), "gram")
             .select("gram", "weight", F.explode(F.arrays_zip("texts", "times")).alias("t"))
             .groupBy(F.col("t.texts").alias("row"))
             .agg(F.sum(F.col("weight") * F.col("t.times")).alias("score"),
-                 F.sum(F.when(is_word, F.col("t.times")).otherwise(0)).alias("words")))
+                 F.sum(F.when(F.col("gram") == START, 1)).alias("copies")))
     count = F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")).cast("bigint")
+    mean = F.col("score") / (F.col("copies") * F.col("n_words"))
     return (rows.select("_id", "row", count.alias("n_words")).join(sums, "row", "left")
-            .select(F.col("_id").alias(key), "n_words", (F.col("score") / F.col("words")).alias("log_score")))
+            .select(F.col("_id").alias(key), "n_words", mean.alias("log_score")))

@@ -139,7 +139,7 @@ def test_ngram_scores(docs, empty):
     def mean(t):
         total = math.log(0.4 * one[t[0]] / one.total())
         for a, b in zip(t, t[1:]):
-            total += math.log(two[a, b] / one[a] if two[a, b] > 1 else 0.4 * one[b] / one.total())
+            total += math.log(two[a, b] / one[a] if two[a, b] else 0.4 * one[b] / one.total())
         return total / len(t)
 
     want = {k: mean(t) if t else None for k, t in texts}
