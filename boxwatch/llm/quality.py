@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,7 @@ from boxwatch.session import ship_package
 TOKENS = re.compile(r"\w+|[^\w\s]+")
 BUCKET_BITS = 18
 PRIOR = 3.0
-EVIDENCE = 1.5
-TEMPERATURE = 0.1
+TEMPERATURE = 0.01
 CACHED_WORDS = 500_000
 
 
@@ -44,8 +44,10 @@ def fit(labelled: DataFrame, text: str = "text", good: str = "good") -> np.ndarr
     """Log importance of each n-gram bucket: its rate in good texts over its rate in all labelled texts.
 
     A text counts once per bucket. Both rates are drawn together by ``PRIOR``
-    texts, and ratios nearer to 1 than ``EVIDENCE`` (in logs) count as none. All
-    labelled rows are used; what reaches the driver is one row per bucket.
+    texts. All labelled rows are used; what reaches the driver is one row per
+    bucket. The first row of the result is for new texts. The second and third
+    are for labelled texts, other and good ones, and leave out the text's own
+    count, so that it scores as a new text would.
     """
     ship_package(labelled.sparkSession)
 
@@ -67,12 +69,18 @@ def fit(labelled: DataFrame, text: str = "text", good: str = "good") -> np.ndarr
     raw, target = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
     raw[rows["bucket"]], target[rows["bucket"]] = rows["raw"], rows["target"]
     share = target.sum() / max(1, raw.sum())
-    weights = np.log((target + PRIOR) / (raw * share + PRIOR))
-    return np.where(np.abs(weights) >= EVIDENCE, weights, 0.0)
+    return np.stack([np.log((np.maximum(target - own_good, 0) + PRIOR) / (np.maximum(raw - own, 0) * share + PRIOR))
+                     for own, own_good in ((0, 0), (1, 0), (1, 1))])
 
 
-def with_importance(df: DataFrame, weights: np.ndarray, text: str = "text", name: str = "importance") -> DataFrame:
-    """Adds the summed log importance of the whole text; 0 for a null or empty text."""
+def with_importance(df: DataFrame, weights: np.ndarray, text: str = "text", name: str = "importance",
+                    good: str | None = None) -> DataFrame:
+    """Adds the log importance of the whole text; 0 for a null or empty text.
+
+    It is the sum over the text's n-grams by the square root of their number. Chance
+    alone spreads the sum that far, so texts of all lengths compare. ``good`` names
+    the label column if ``df`` holds the texts that ``weights`` were fitted on.
+    """
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(weights)
@@ -83,8 +91,10 @@ def with_importance(df: DataFrame, weights: np.ndarray, text: str = "text", name
         features = Features()
         for batch in batches:
             scores = []
-            for value in batch.column(text):
-                scores.append(float(shared.value[features(value.as_py() or "")].sum()))
+            for value, label in zip(batch.column(text), batch.column(good).to_pylist() if good else repeat(None)):
+                found = features(value.as_py() or "")
+                total = shared.value[0 if label is None else 1 + label][found].sum()
+                scores.append(float(total / max(1, len(found)) ** 0.5))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], schema.names)
 
     return source.mapInArrow(run, schema)
@@ -93,11 +103,11 @@ def with_importance(df: DataFrame, weights: np.ndarray, text: str = "text", name
 def cut_score(scored: DataFrame, good: str = "good") -> float:
     """The importance that parts good from other labelled texts with the fewest errors.
 
-    Scores are counted in tenths between -50 and 10, so a bounded table reaches the driver.
+    Scores are counted in hundredths between -50 and 10, so a bounded table reaches the driver.
     """
-    tenth = F.floor(F.greatest(F.lit(-50.0), F.least(F.lit(10.0), "importance")) * 10).alias("tenth")
-    rows = (scored.groupBy(tenth).agg(F.sum(F.when(F.col(good), 1).otherwise(-1)).alias("gain"))
-            .orderBy("tenth").toPandas())
+    step = F.floor(F.greatest(F.lit(-50.0), F.least(F.lit(10.0), "importance")) * 100).alias("step")
+    rows = (scored.groupBy(step).agg(F.sum(F.when(F.col(good), 1).otherwise(-1)).alias("gain"))
+            .orderBy("step").toPandas())
     if rows.empty:
         return float("-inf")
     above = rows["gain"][::-1].cumsum()[::-1]
@@ -105,7 +115,7 @@ def cut_score(scored: DataFrame, good: str = "good") -> float:
     if lowest == 0:
         return float("-inf")
     # Halfway to the next score below, so noise does not decide clear cases.
-    return float(rows["tenth"][lowest] + rows["tenth"][lowest - 1] + 1) / 20
+    return float(rows["step"][lowest] + rows["step"][lowest - 1] + 1) / 200
 
 
 def resample(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -120,7 +130,7 @@ def resample(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
              .agg(F.min(F.coalesce("good", F.lit(False))).alias("good")))
     labelled = df.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(marks, "_key")
     weights = fit(labelled)
-    cut = cut_score(with_importance(labelled, weights))
+    cut = cut_score(with_importance(labelled, weights, good="good"))
     uniform = (F.pmod(F.xxhash64(key), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     noisy = F.col("importance") - TEMPERATURE * F.log(-F.log(uniform))
     return with_importance(df, weights, text).withColumn("kept", noisy >= cut)

@@ -182,6 +182,25 @@ def test_quality_on_held_out_texts(spark, empty):
     assert quality.resample(empty, labels).count() == 0
 
 
+def test_quality_of_very_long_texts(spark):
+    """Made-up texts: bad ones hold four bad words each, one good text in ten holds one by chance."""
+    rng = random.Random(2)
+    good, bad = [f"w{i}" for i in range(50)], ["spam", "junk", "trash"]
+
+    def clean():
+        return rng.choices(good, k=40) + (rng.choices(bad) if rng.random() < 0.1 else [])
+
+    def junk():
+        return rng.choices(good, k=40) + rng.choices(bad, k=4)
+
+    data = [(i, " ".join(clean() if i % 3 else junk())) for i in range(300)]
+    data += [(300 + i, " ".join(w for _ in range(50) for w in (clean() if i % 2 else junk()))) for i in range(20)]
+    docs = spark.createDataFrame(data, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 3 != 0) for i in range(300)], "doc_id bigint, good boolean")
+    kept = {r.doc_id for r in quality.resample(docs, labels).where("kept and doc_id >= 300").collect()}
+    assert kept == set(range(301, 320, 2))
+
+
 def test_top_k_with_ties_and_bad_vectors(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD_ROWS", 300)
     rng = np.random.default_rng(5)
