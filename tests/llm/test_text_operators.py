@@ -159,6 +159,27 @@ def test_licence_notices(spark, empty):
     assert licences.find_licences(empty, known).count() == 0
 
 
+def test_short_and_similar_licence_notices(spark):
+    gnu = ("you can redistribute it under the terms of the GNU {}General Public License as published by the Free "
+           "Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met: 2. Redistributions in binary form must reproduce the above copyright notice "
+           "in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+             "promote products derived from this software without specific prior written permission. ")
+    want = {"Some prose.\nAll rights reserved.": {"LicenseRef-All-Rights-Reserved"}, "all rights reserved":
+            {"LicenseRef-All-Rights-Reserved"}, "All rights are reserved.": set(), gnu.format("", 2): {"GPL-2.0"},
+            gnu.format("", 3): {"GPL-3.0"}, gnu.format("Lesser ", "2.1"): {"LGPL-2.1"}, gnu.format("Lesser ", 3):
+            {"LGPL-3.0"}, gnu.format("Affero ", 3): {"AGPL-3.0"}, bsd.format(""): {"LicenseRef-BSD", "BSD-2-Clause"},
+            bsd.format(third): {"LicenseRef-BSD", "BSD-3-Clause"},
+            "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"}}
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id bigint, text string")
+    got = {text: set() for text in want}
+    for r in licences.find_licences(docs, licences.notices(spark)).collect():
+        got[list(want)[r.doc_id]].add(r.licence)
+    assert got == want
+
+
 def test_page_text(spark):
     page = ('<html><head><title>t</title></head><body><nav>menu</nav><div class="ad">buy</div><div id="post-{0}">'
             "<h1>Title &amp; more</h1><p>First <b>bo</b>ld\n text {0}.<p>Second<br>line with enough words</div>"
