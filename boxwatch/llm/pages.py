@@ -23,7 +23,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 CLOSES_ITSELF = set("p li dt dd tr td th option".split())
 # Text blocks belong to the container around them.
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote ul ol dl figure figcaption".split())
-ASIDE_TAGS = set("head nav header footer aside form button select dialog menu".split())
+ASIDE_TAGS = set("head nav header footer aside button select dialog menu".split())
 ASIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo related "
                   "share sharing sidebar social sponsor sponsored subscribe widget".split())
@@ -33,17 +33,20 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
     """The page's text blocks outside menus, adverts and the like: container path, text, characters in links.
 
     A path names tags and classes from the root down, with digits generalised,
-    and ends at an ``article`` or ``main``.
+    and ends at an ``article`` or ``main``. Forms and containers named like an
+    advert or menu may wrap the whole page, so they stay if they hold the only
+    ``article`` or ``main`` or, without one, most of the text outside links.
     """
     out, text, linked = [], [], 0
-    stack = [("", "", False)]  # tag, path, left out
+    stack = [("", "", False, ())]  # tag, path, left out, wrappers that may be left out
+    wrappers, mains = 0, []
     links = 0
 
     def flush():
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            out.append((stack[-1][1], joined, linked))
+            out.append((stack[-1][1], joined, linked, stack[-1][3]))
         text.clear()
         linked = 0
 
@@ -79,22 +82,38 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
             continue
         if tag in CLOSES_ITSELF and stack[-1][0] == tag or stack[-1][0] == "p":
             stack.pop()
-        _, path, aside = stack[-1]
+        _, path, aside, within = stack[-1]
         names = _names(found[4])
-        aside = aside or tag in ASIDE_TAGS or bool(names & ASIDE_NAMES) and tag not in ("html", "body", "article", "main")
+        aside = aside or tag in ASIDE_TAGS
+        if tag in ("article", "main") and not aside:
+            mains.append(within)
+        elif tag == "form" or names & ASIDE_NAMES and tag not in ("html", "body", "article", "main"):
+            wrappers += 1
+            within = (*within, wrappers)
         if tag not in BLOCKS and not re.search(r"/(article|main)\b", path):
             classes = ".".join(sorted(re.sub(r"\d+", "0", n) for n in names))
             path = f"{path}/{tag}" + (f".{classes}" if classes and tag not in ("html", "body") else "")
-        stack.append((tag, path, aside))
+        stack.append((tag, path, aside, within))
     add(page[at:])
     flush()
-    return out
+    stay = set()
+    if mains and () not in mains:
+        stay = {wrapper for within in mains if len(within) == min(map(len, mains)) for wrapper in within}
+    elif not mains:
+        held = defaultdict(int)
+        for _, part, in_links, within in out:
+            for wrapper in (0, *within):
+                held[wrapper] += max(0, len(part) - in_links)
+        stay = {wrapper for wrapper, size in held.items() if size > held[0] / 2}
+    return [(path, part, in_links) for path, part, in_links, within in out if stay.issuperset(within)]
 
 
 def _names(attributes: str) -> set[str]:
+    """Whole class names, ids and roles, without a number at their end."""
     if "=" not in attributes:
         return set()
-    return {n for _, *values in NAMES.findall(attributes) for v in values for n in re.split(r"[\s_-]+", v.lower()) if n}
+    return {re.sub(r"[-_]*\d+$", "", n) for _, *values in NAMES.findall(attributes) for v in values
+            for n in v.lower().split()} - {""}
 
 
 def best_container(found: list[tuple[str, str, int]]) -> str | None:

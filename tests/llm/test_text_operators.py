@@ -190,6 +190,14 @@ def test_page_text(spark):
     assert got == {**{i: f"Title & more First bold text {i}. Second line with enough words" for i in range(4)}, 8: "", 9: ""}
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content with-sidebar"', 'div class="post no-comments"', "form", 'div id="widget"'])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_page_text_in_a_wrapper(wrapper, inner):
+    page = (f"<body><{wrapper}><nav>menu</nav><{inner}><p>The whole text of the page.</{inner}>"
+            f'<div class="ad">buy</div></{wrapper.split()[0]}></body>')
+    assert pages.main_text(page, None) == "The whole text of the page."
+
+
 def test_quality_on_held_out_texts(spark, empty):
     """Made-up texts: bad ones hold words that no good one has."""
     rng = random.Random(1)
