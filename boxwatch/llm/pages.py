@@ -27,6 +27,7 @@ ASIDE_TAGS = set("head nav header footer aside button select dialog menu".split(
 ASIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo related "
                   "share sharing sidebar social sponsor sponsored subscribe widget".split())
+NEARLY_ALL = 0.9
 
 
 def blocks(page: str) -> list[tuple[str, str, int]]:
@@ -117,31 +118,41 @@ def _names(attributes: str) -> set[str]:
 
 
 def best_container(found: list[tuple[str, str, int]]) -> str | None:
-    """The path with the most text outside links; half of it counts for the container above."""
-    scores = defaultdict(float)
-    for path, text, linked in found:
-        own = max(0, len(text) - 2 * linked)
-        scores[path] += own
-        if "/" in path[1:]:
-            scores[path.rsplit("/", 1)[0]] += own / 2
-    return max(scores, key=lambda p: (scores[p], p)) if scores else None
+    """The lowest path that holds nearly all text outside links; of ``article`` and ``main`` if they have most of it."""
+    sizes = [(path, max(0, len(text) - 2 * linked)) for path, text, linked in found]
+    if not any(size for _, size in sizes):
+        sizes = [(path, len(text)) for path, text, _ in found]
+    marked = [(path, size) for path, size in sizes if re.search(r"/(article|main)\b", path)]
+    if 2 * sum(size for _, size in marked) > sum(size for _, size in sizes):
+        sizes = marked
+    held = defaultdict(int)
+    for path, size in sizes:
+        parts = path.split("/")
+        for depth in range(1, len(parts) + 1):
+            held["/".join(parts[:depth])] += size
+    return max((p for p in held if held[p] >= NEARLY_ALL * held[""]), key=lambda p: (p.count("/"), p), default=None)
+
+
+def _inside(found: list[tuple[str, str, int]], path: str | None) -> list[tuple[str, str, int]]:
+    return [b for b in found if path is not None and (b[0] + "/").startswith(path + "/")]
 
 
 def main_text(page: str, path: str | None) -> str:
-    """Text of the containers at ``path`` and within; of the page's own best one if it has none there."""
+    """Text of the containers at ``path`` and within, if that is nearly all of the page's own best one; else of that."""
     found = blocks(page)
-    inside = [text for own, text, _ in found if path and (own == path or own.startswith(path + "/"))]
-    if not inside:
-        path = best_container(found)
-        inside = [text for own, text, _ in found if path is not None and (own == path or own.startswith(path + "/"))]
-    return " ".join(inside)
+    own = _inside(found, best_container(found))
+    shared = _inside(own, path)
+    if sum(len(text) for _, text, _ in shared) >= NEARLY_ALL * sum(len(text) for _, text, _ in own):
+        own = _inside(found, path) or own
+    return " ".join(text for _, text, _ in own)
 
 
 def extract(df: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """``df`` with ``text`` in place of ``page``: every page's main text, empty if it has none.
 
     Each page votes for its best container; the path with the most votes on a host
-    is used for all pages of that host. Pages without a host vote together.
+    is used for the pages of that host whose main text it holds. Pages without a
+    host vote together.
     """
     ship_package(df.sparkSession)
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))

@@ -198,6 +198,15 @@ def test_page_text_in_a_wrapper(wrapper, inner):
     assert pages.main_text(page, None) == "The whole text of the page."
 
 
+def test_page_text_in_several_containers():
+    lead, body = "lead " * 30, "body " * 70
+    page = f'<body><div class="x"><div class="lead">{lead}</div><div class="body">{body}</div></div><footer>end</footer></body>'
+    assert pages.main_text(page, None) == (lead + body).strip()
+    # Another layout's path holds only a teaser here.
+    other = f'<body><div class="teaser">short</div><div class="story">{body}</div></body>'
+    assert body.strip() in pages.main_text(other, "/body/div.teaser")
+
+
 def test_quality_on_held_out_texts(spark, empty):
     """Made-up texts: bad ones hold words that no good one has."""
     rng = random.Random(1)
