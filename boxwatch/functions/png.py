@@ -1,8 +1,8 @@
 """A small PNG decoder for 8-bit images, used inside tasks (no imaging library is required).
 
-It follows the PNG specification: chunks, zlib-compressed scanlines and
-the five per-row filters.  Interlaced images and bit depths other than 8
-are reported as undecodable.  Output is always RGB.
+It follows the PNG specification: chunks, zlib-compressed scanlines, the
+five per-row filters and interlacing.  Bit depths other than 8 are reported
+as undecodable.  Output is always RGB.
 """
 
 from __future__ import annotations
@@ -14,6 +14,11 @@ import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# First row, first column, row step and column step of each pass, by interlace method.
+PASSES = {
+    0: [(0, 0, 1, 1)],
+    1: [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
+}
 
 
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray | None:
@@ -76,19 +81,25 @@ def decode_png(data: bytes | None) -> tuple[int, int, np.ndarray] | None:
         if header is None or not idat or not ended:
             return None
         width, height, depth, color, _, _, interlace = header
-        if depth != 8 or interlace != 0 or color not in CHANNELS or width == 0 or height == 0:
+        if depth != 8 or interlace not in PASSES or color not in CHANNELS or width == 0 or height == 0:
             return None
         channels = CHANNELS[color]
         raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
     except (zlib.error, struct.error, ValueError):
         return None
-    stride = width * channels
-    if raw.size < height * (stride + 1):
+    sizes = [(len(range(top, height, down)), len(range(left, width, right)))
+             for top, left, down, right in PASSES[interlace]]
+    if raw.size < sum(h * (w * channels + 1) for h, w in sizes if w):
         return None
-    rows = _unfilter(raw, height, stride, channels)
-    if rows is None:
-        return None
-    px = rows.reshape(height, width, channels)
+    px, start = np.empty((height, width, channels), dtype=np.uint8), 0
+    for (top, left, down, right), (h, w) in zip(PASSES[interlace], sizes):
+        if not h or not w:
+            continue
+        rows = _unfilter(raw[start:], h, w * channels, channels)
+        if rows is None:
+            return None
+        px[top::down, left::right] = rows.reshape(h, w, channels)
+        start += h * (w * channels + 1)
     if color == 3:
         if palette is None or px.max() >= len(palette):
             return None
