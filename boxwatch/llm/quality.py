@@ -123,8 +123,8 @@ def resample(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
 
     ``labels`` holds ``key`` and ``good``; a key labelled both ways is not good.
     Each text gets Gumbel noise, drawn from a hash of its key so that reruns agree
-    and scaled by ``TEMPERATURE``. The top k of the noisy scores stay, where k is the
-    number of texts above the labels' cut. Without labels every row stays.
+    and scaled by ``TEMPERATURE``. Texts whose noisy score reaches the labels' cut
+    stay, so their number is not fixed. Without labels every row stays.
     """
     marks = (labels.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
              .agg(F.min(F.coalesce("good", F.lit(False))).alias("good")))
