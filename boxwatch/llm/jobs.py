@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwatch.llm import bpe, exact, licences, mixing, ngram_scores, pages, quality, simhash, token_counts, topk
+from boxwatch.llm import (bpe, exact, language, licences, mixing, ngram_scores, pages, phrases, quality, simhash,
+                          spelling, token_counts, topk)
 from boxwatch.llm.common import read
 
 TOKEN_LIMIT = 1024
@@ -78,3 +79,21 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     return (token_counts.count_tokens(documents, vocabulary_file())
             .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the documents, by a checksum of their id, teach nothing."""
+    documents = read(spark, folder, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = language.train(documents.where("not held_out"))
+    return language.identify(documents.drop("lang"), model)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in the documents."""
+    return phrases.collocations(read(spark, folder, "documents"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every longer word of the documents with its likely right spelling."""
+    return spelling.spelling_variants(read(spark, folder, "documents"))
