@@ -21,6 +21,7 @@ PASSAGE = 2000
 BATCH = 64
 SAMPLE_TEXTS = 2000
 LANDMARKS = 200
+DRAW_PARTS = 64
 RIDGE = 1e-4
 UNDETERMINED = "und"
 
@@ -94,7 +95,11 @@ def train(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
     rows = df.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     draw = F.xxhash64("id", F.lit("sample"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "id"))
-    chosen = (rows.where("id is not null and lang is not null and text is not null").select("id", "lang")
+    # Each language is first thinned in parts, so that no task ranks all rows of a common one.
+    part = F.row_number().over(Window.partitionBy("lang", "part").orderBy(draw, "id"))
+    chosen = (rows.where("id is not null and lang is not null and text is not null")
+              .select("id", "lang", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(DRAW_PARTS)).alias("part"))
+              .withColumn("turn", part).where(F.col("turn") <= 2 * sample // DRAW_PARTS + 1)
               .withColumn("turn", turn).where(F.col("turn") <= sample)
               .orderBy("turn", "lang").limit(sample).select("id", "turn"))
     start = F.pmod(F.xxhash64("id", F.lit("start")), F.greatest(F.lit(1), F.char_length("text") - 2 * PASSAGE + 1)) + 1
