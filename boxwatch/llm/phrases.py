@@ -29,9 +29,30 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().translate(PIECE_ENDS).replace(BREAK, b" \xff ").split()
 
 
-def word_id(lang: str, word: bytes) -> int:
-    """Spark's ``xxhash64`` of language and word; one word's ids differ between languages."""
-    return xxhash.xxh64_intdigest(lang.encode() + b"\0" + word, seed=42)
+class SeenFilter(NamedTuple):
+    """Bits set for the hashes of kept sequences; its size is fixed, and more sequences only let more others pass."""
+
+    bits: np.ndarray
+
+    def __contains__(self, one: int) -> bool:
+        return bool(int(self.bits[(one >> 6) & (len(self.bits) - 1)]) >> (one & 63) & 1)
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        slot = (hashes >> np.uint64(6)) & np.uint64(len(self.bits) - 1)
+        return (self.bits[slot] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+class WordIds(dict):
+    """Ids of one language's words, Spark's ``xxhash64`` of language and word; 0 for words left out and breaks."""
+
+    def __init__(self, lang: str, kept: SeenFilter):
+        super().__init__({BREAK: 0})
+        self.prefix, self.kept = lang.encode() + b"\0", kept
+
+    def __missing__(self, word: bytes) -> int:
+        found = xxhash.xxh64_intdigest(self.prefix + word, seed=42)
+        self[word] = found if found in self.kept else 0
+        return self[word]
 
 
 class CountAutomaton:
@@ -66,19 +87,6 @@ class CountAutomaton:
         return np.stack(columns[::-1], axis=1), self.levels[length - 1][2]
 
 
-class SeenFilter(NamedTuple):
-    """Bits set for the hashes of kept sequences; its size is fixed, and more sequences only let more others pass."""
-
-    bits: np.ndarray
-
-    def __contains__(self, one: int) -> bool:
-        return bool(self.passes(np.array([one], np.uint64))[0])
-
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        slot = (hashes >> np.uint64(6)) & np.uint64(len(self.bits) - 1)
-        return (self.bits[slot] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def seen_filter(hashes: DataFrame) -> SeenFilter:
     """The filter of the bigint column ``hash``. At most 2^21 rows of 64 bits reach the driver."""
     slot = F.shiftrightunsigned("hash", 6).bitwiseAND(F.lit((1 << FILTER_BITS - 6) - 1))
@@ -115,65 +123,70 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("lang", "word").agg(F.sum("total").alias("total")))
 
 
-def sequence_counts(texts: DataFrame, lengths: range, words_kept: SeenFilter,
-                    pairs_kept: SeenFilter | None = None) -> DataFrame:
-    """``path, total`` for the word sequences of these lengths, as arrays of word ids.
+def id_rows(batches, kept: SeenFilter):
+    """The texts of each slice in one row of word ids, with 0s for words left out and at the end of pieces and texts."""
+    known: dict[str, WordIds] = {}
+    for batch in batches:
+        langs = batch.column("lang").to_pylist()
+        for start, part in slices(batch.column("text").to_pylist(), SLICE_CHARS):
+            if sum(map(len, known.values())) > CACHED_WORDS:
+                known.clear()
+            ids = []
+            for lang, text in zip(langs[start:], part):
+                if lang not in known:
+                    known[lang] = WordIds(lang, kept)
+                found = words(text)
+                ids += [np.fromiter(map(known[lang].__getitem__, found), np.uint64, len(found)), np.zeros(1, np.uint64)]
+            yield np.concatenate(ids)
 
-    Only sequences of kept words, and of kept pairs if given, are counted. Each
-    slice of texts builds one automaton, and the weights of equal paths add up.
-    """
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast((words_kept.bits, None if pairs_kept is None else pairs_kept.bits))
+
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """40-bit hashes of word pairs. Pairs that share one are counted together, which lets more of them pass."""
+    return (first >> np.uint64(17) ^ second) & np.uint64((1 << 40) - 1)
+
+
+def pair_counts(texts: DataFrame, words_kept: SeenFilter) -> DataFrame:
+    """``hash, total`` for pairs of kept words that follow each other."""
+    shared = texts.sparkSession.sparkContext.broadcast(words_kept.bits)
 
     def run(batches):
-        words_kept, pairs_kept = (None if bits is None else SeenFilter(bits) for bits in shared.value)
+        for row in id_rows(batches, SeenFilter(shared.value)):
+            linked = (row[:-1] != 0) & (row[1:] != 0)
+            found, total = np.unique(pair_hashes(row[:-1][linked], row[1:][linked]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(total.astype(np.int64))],
+                                             ["hash", "total"])
 
-        class Ids(dict):
-            """Ids of one language's words; 0 for words left out and breaks."""
+    return texts.mapInArrow(run, "hash bigint, total bigint").groupBy("hash").agg(F.sum("total").alias("total"))
 
-            def __init__(self, lang):
-                super().__init__({BREAK: 0})
-                self.lang = lang
 
-            def __missing__(self, word):
-                found = word_id(self.lang, word)
-                found = self[word] = found if found in words_kept else 0
-                return found
+def sequence_counts(texts: DataFrame, longest: int, words_kept: SeenFilter, pairs_kept: SeenFilter) -> DataFrame:
+    """``path, total`` for sequences of 2 to ``longest`` kept words in kept pairs, as arrays of word ids.
 
-        known: dict[str, Ids] = {}
-        for batch in batches:
-            langs = batch.column("lang").to_pylist()
-            for start, part in slices(batch.column("text").to_pylist(), SLICE_CHARS):
-                if sum(map(len, known.values())) > CACHED_WORDS:
-                    known.clear()
-                ids = []
-                for lang, text in zip(langs[start:], part):
-                    if lang not in known:
-                        known[lang] = Ids(lang)
-                    found = words(text)
-                    ids += [np.fromiter(map(known[lang].__getitem__, found), np.uint64, len(found)),
-                            np.zeros(LONGEST, np.uint64)]
-                row = np.concatenate(ids)
-                sequences = np.lib.stride_tricks.sliding_window_view(row, lengths.stop - 1)
-                linked = (row[:-1] != 0) & (row[1:] != 0)
-                if pairs_kept is not None:
-                    linked[linked] = pairs_kept.passes(row[:-1][linked] >> np.uint64(17) ^ row[1:][linked])
-                # A sequence starts where enough links follow each other, and ends at the first gap.
-                starts = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(linked, lengths.start - 1).all(axis=1))
-                starts = starts[starts < len(sequences)]
-                if not len(starts):
-                    continue
-                found = sequences[starts].copy()
-                for column in range(1, found.shape[1]):
-                    found[:, column] *= (found[:, column - 1] != 0) & linked[starts + column - 1]
-                automaton = CountAutomaton(found)
-                for length in lengths:
-                    path, total = automaton.paths(length)
-                    if len(path):
-                        offsets = pa.array(np.arange(0, path.size + 1, length), pa.int32())
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.ListArray.from_arrays(offsets, pa.array(path.ravel().view(np.int64))),
-                             pa.array(total.astype(np.int64))], ["path", "total"])
+    Each slice of texts builds one automaton, and the weights of equal paths add up.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((words_kept.bits, pairs_kept.bits))
+
+    def run(batches):
+        words_kept, pairs_kept = map(SeenFilter, shared.value)
+        for row in id_rows(batches, words_kept):
+            row = np.r_[row, np.zeros(longest, np.uint64)]
+            linked = (row[:-1] != 0) & (row[1:] != 0)
+            linked[linked] = pairs_kept.passes(pair_hashes(row[:-1][linked], row[1:][linked]))
+            starts = np.flatnonzero(linked)
+            if not len(starts):
+                continue
+            # A sequence starts at each kept pair and ends at the first gap.
+            found = row[starts[:, None] + np.arange(longest)]
+            for column in range(2, longest):
+                found[:, column] *= (found[:, column - 1] != 0) & linked[starts + column - 1]
+            automaton = CountAutomaton(found)
+            for length in range(2, longest + 1):
+                path, total = automaton.paths(length)
+                if len(path):
+                    offsets = pa.array(np.arange(0, path.size + 1, length), pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.ListArray.from_arrays(offsets, pa.array(path.ravel().view(np.int64))),
+                         pa.array(total.astype(np.int64))], ["path", "total"])
 
     return (texts.mapInArrow(run, "path array<bigint>, total bigint")
             .groupBy("path").agg(F.sum("total").alias("total")))
@@ -183,7 +196,7 @@ def frequent_sequences(texts: DataFrame, longest: int, min_count: int) -> tuple[
     """``lang, word, id, total`` of the words and ``path, total`` of the sequences that occur ``min_count`` times.
 
     A sequence is at most as frequent as its parts. So words are counted first,
-    then pairs of frequent words, then longer runs of frequent pairs. The first
+    then hashes of pairs of frequent words, then all runs of frequent pairs. The first
     table also has each language's number of words, under an empty word.
     """
     one = written(word_counts(texts).where((F.col("word") == "") | (F.col("total") >= min_count))
@@ -191,14 +204,9 @@ def frequent_sequences(texts: DataFrame, longest: int, min_count: int) -> tuple[
                   "word-counts")
     words_kept = seen_filter(one.where("word <> ''").select(F.col("id").alias("hash")))
     enough = F.col("total") >= min_count
-    two = written(sequence_counts(texts, range(2, 3), words_kept).where(enough), "pair-counts")
-    pairs_kept = seen_filter(two.select(
-        F.shiftrightunsigned(F.col("path")[0], 17).bitwiseXOR(F.col("path")[1]).alias("hash")))
-    paths = one.where("word <> ''").select(F.array("id").alias("path"), "total").union(two)
-    if longest > 2:
-        paths = paths.union(written(
-            sequence_counts(texts, range(3, longest + 1), words_kept, pairs_kept).where(enough), "run-counts"))
-    return one, paths
+    pairs_kept = seen_filter(pair_counts(texts, words_kept).where(enough))
+    runs = written(sequence_counts(texts, longest, words_kept, pairs_kept).where(enough), "run-counts")
+    return one, one.where("word <> ''").select(F.array("id").alias("path"), "total").union(runs)
 
 
 def collocations(df: DataFrame, top: int = 2000, min_count: int = MIN_COUNT, longest: int = LONGEST,

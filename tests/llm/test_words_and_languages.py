@@ -105,7 +105,8 @@ def test_phrases(spark, empty, monkeypatch, min_count, top):
 
 def test_word_ids_match_the_tables(spark):
     row = spark.sql("select xxhash64(concat('de', '\\0', 'été')) as id").first()
-    assert row.id % 2**64 == phrases.word_id("de", "été".encode())
+    every = phrases.SeenFilter(np.array([2**64 - 1], np.uint64))
+    assert row.id % 2**64 == phrases.WordIds("de", every)["été".encode()]
 
 
 def distance_one(a, b):
