@@ -92,7 +92,7 @@ class MotionRules:
     level_cooldown_s: float = 5.0
     edge_cooldown_s: float = 10.0
     burst_frames: int = 3
-    burst_gap_ms: int = 800
+    burst_pause_s: int = 4       # 800 ms and the write time, twice for a lost photo, in whole seconds
 
 
 @dataclass(frozen=True)

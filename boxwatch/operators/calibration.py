@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwatch.config import CalibrationRules
@@ -25,8 +25,8 @@ def _phases(rows: DataFrame, in_phase, name: str) -> DataFrame:
     return numbered.withColumn(name, F.when(F.col("_phase_value").isNotNull(), F.col(name))).drop("_pp")
 
 
-def calibration_factor(adc: DataFrame, rules: CalibrationRules = CalibrationRules()) -> DataFrame:
-    """Counts per gram of every loaded phase against the latest empty phase before it.
+def measured_factors(adc: DataFrame, rules: CalibrationRules = CalibrationRules()) -> DataFrame:
+    """Counts per gram of every loaded phase against the latest empty phase before it, with its ``first_ts``.
 
     Phases are runs of one known mass; only the per-phase summary, one row
     per phase, is ordered per device to pair a loaded phase with its zero.
@@ -35,16 +35,58 @@ def calibration_factor(adc: DataFrame, rules: CalibrationRules = CalibrationRule
     phased = _phases(rows, F.col("known_mass_g"), "_phase").filter(F.col("_phase").isNotNull())
     phases = (phased.groupBy("device_id", "_phase")
               .agg(F.first("known_mass_g").alias("known_mass_g"),
-                   F.min_by("seq", F.struct("ts", "seq")).alias("first_seq"),
+                   F.min_by("seq", F.struct("ts", "seq")).alias("first_seq"), F.min("ts").alias("first_ts"),
                    F.count(F.lit(1)).alias("samples"), F.avg("counts").alias("_mean")))
     earlier = Window.partitionBy("device_id").orderBy("_phase").rowsBetween(Window.unboundedPreceding, -1)
     zero = F.last(F.when(F.col("known_mass_g") == 0, F.col("_mean")), ignorenulls=True).over(earlier)
     return (phases.withColumn("_zero", zero)
             .filter((F.col("known_mass_g") > 0) & F.col("_zero").isNotNull())
-            .select("device_id", "first_seq", "known_mass_g", "samples",
+            .select("device_id", "first_seq", "first_ts", "known_mass_g", "samples",
                     ((F.col("_mean") - F.col("_zero")) / F.col("known_mass_g")).alias("factor")))
 
 
+def calibration_factor(adc: DataFrame, rules: CalibrationRules = CalibrationRules()) -> DataFrame:
+    """Calibration factor of every loaded phase, as :func:`measured_factors` finds them."""
+    return measured_factors(adc, rules).drop("first_ts")
+
+
+def calibration_history(calibrations: DataFrame) -> DataFrame:
+    """``device_id, ts, _cal``: the factor stored from each instant on; of several at one instant the largest."""
+    return (calibrations.groupBy("device_id", F.col("valid_from").alias("ts"))
+            .agg(F.max(F.struct("factor", "reverse")).alias("_cal")))
+
+
+def signed_factor(stored: Column, rules: CalibrationRules = CalibrationRules()) -> Column:
+    """The usable factor of a stored calibration, negative for a reversed cell; the default where there is none."""
+    factor = stored["factor"]
+    usable = F.when(factor.isNull() | F.isnan(factor) | (factor == 0), F.lit(rules.default_factor)).otherwise(factor)
+    return F.when(F.coalesce(stored["reverse"], F.lit(False)), -usable).otherwise(usable)
+
+
+def with_stored_factor(rows: DataFrame, calibrations: DataFrame, ts: str,
+                       rules: CalibrationRules = CalibrationRules()) -> DataFrame:
+    """Adds ``stored_factor``, in force for the row's device at ``ts``.
+
+    An as-of lookup: rows and calibrations are merged in each device's time
+    order, and a row takes the last calibration before or at its own instant.
+    """
+    history = calibration_history(calibrations).withColumn("_kind", F.lit(0))
+    asked = rows.select("device_id", F.col(ts).alias("ts"), F.lit(1).alias("_kind"), F.struct(*rows.columns).alias("_row"))
+    merged = S.chunked(asked.unionByName(history, allowMissingColumns=True))
+    found = S.with_last_value(merged, F.col("_cal"), "_in_force", order=("ts", "_kind"))
+    return found.filter("_kind = 1").select("_row.*", signed_factor(F.col("_in_force"), rules).alias("stored_factor"))
+
+
+def calibration_drift(adc: DataFrame, calibrations: DataFrame,
+                      rules: CalibrationRules = CalibrationRules()) -> DataFrame:
+    """How far each measured factor is from the stored one, and what that does to the reference mass's reading."""
+    measured = measured_factors(adc, rules).withColumnRenamed("factor", "measured_factor")
+    drift = F.col("measured_factor") / F.col("stored_factor") - 1
+    return (with_stored_factor(measured, calibrations, "first_ts", rules)
+            .select("device_id", "first_seq", "known_mass_g", "measured_factor", "stored_factor", drift.alias("drift"),
+                    (F.col("known_mass_g") * drift).alias("error_g")))
+
+
 def calibrate_weights(adc: DataFrame, calibrations: DataFrame,
                       rules: CalibrationRules = CalibrationRules()) -> DataFrame:
     """Counts to grams with the zero of the latest empty phase and the factor in force.

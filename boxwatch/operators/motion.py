@@ -67,37 +67,52 @@ def capture_triggers(polls: DataFrame, rules: MotionRules = MotionRules()) -> Da
     return _accept(candidates, rules.edge_cooldown_s, "trigger_no")
 
 
-def burst_summary(triggers: DataFrame, photos: DataFrame, rules: MotionRules = MotionRules(),
-                  registry: DataFrame | None = None) -> DataFrame:
-    """Photos each accepted trigger's burst saved, out of ``burst_frames``, with running totals.
-
-    A capture photo belongs to the latest trigger of its device at or before
-    its file time, if it falls within the burst span (frames × gap, plus a
-    second for the file clock's resolution).  The match is an as-of join: photos and triggers are
-    merged per device in time order and each photo takes the last trigger.
+def card_photos(cards: DataFrame) -> DataFrame:
+    """Finished photos on the cameras' cards, one row per device and path: ``device_id, path, modified``.
+
+    Thumbnails, unfinished writes, notes and empty files are no photos.
+    """
+    photo = F.regexp_extract("path", "[^/]*$", 0).rlike(r"^img_.*\.jpg$") & (F.col("length") > 0)
+    return cards.filter(photo).groupBy("device_id", "path").agg(F.min("modified").alias("modified"))
+
+
+def burst_photos(triggers: DataFrame, cards: DataFrame, rules: MotionRules = MotionRules()) -> DataFrame:
+    """``device_id, trigger_no, path, modified`` of the photos that each trigger's burst saved.
+
+    File times are whole seconds, cut off, so triggers are compared by their
+    second. A burst goes on while photos follow its trigger or each other within
+    ``burst_pause_s``, however many there are; photos after a longer pause
+    without a new trigger are test shots and belong to no burst.
+    """
+    shots = card_photos(cards).select(
+        "device_id", F.col("modified").alias("ts"), F.lit(1).alias("_kind"), "path",
+        F.lit(None).cast("long").alias("trigger_no"))
+    marks = triggers.select("device_id", F.date_trunc("second", "ts").alias("ts"), F.lit(0).alias("_kind"),
+                            F.lit("").alias("path"), "trigger_no")
+    order = ("ts", "_kind", "trigger_no", "path")
+    merged = S.with_previous(S.chunked(shots.unionByName(marks)), ["ts"], order=order)
+    pause = F.unix_seconds("ts") - F.unix_seconds("_prev.ts")
+    # Every trigger and every pause starts a run; the run's first event tells whose it is.
+    starts = (F.col("_kind") == 0) | F.col("_prev").isNull() | (pause > rules.burst_pause_s)
+    owner = S.with_last_value(merged, F.when(starts, F.struct("trigger_no")), "_owner", order=order)
+    return (owner.filter((F.col("_kind") == 1) & F.col("_owner.trigger_no").isNotNull())
+            .select("device_id", F.col("_owner.trigger_no").alias("trigger_no"), "path", F.col("ts").alias("modified")))
+
+
+def burst_summary(triggers: DataFrame, cards: DataFrame, rules: MotionRules = MotionRules()) -> DataFrame:
+    """Photos each accepted trigger's burst saved, beside the ``burst_frames`` it takes, with running totals.
+
+    ``missing`` and ``extra`` count the photos below and above that number.
     """
-    span_us = rules.burst_frames * rules.burst_gap_ms * 1000 + 1_000_000
-    # The capture folder is the device id in hexadecimal.
-    folder = F.split("path", "/")[1]
-    shots = (photos.filter(F.col("path").startswith("captures/") & folder.rlike("^[0-9a-fA-F]{1,16}$"))
-             .select(F.conv(folder, 16, 10).cast("long").alias("device_id"), F.col("modified").alias("ts"))
-             # A photo stamped at the trigger instant belongs to it, so triggers (kind 0) sort first.
-             .select("device_id", "ts", F.lit(None).cast("long").alias("trigger_no"), F.lit(1).alias("_kind")))
-    # File times have whole seconds, so triggers are matched at second precision.
-    marks = triggers.select("device_id", F.date_trunc("second", "ts").alias("ts"), "trigger_no",
-                            F.lit(0).alias("_kind"))
-    order = ("ts", "_kind", "trigger_no")
-    merged = S.chunked(shots.unionByName(marks))
-    owner = S.with_last_value(merged, F.when(F.col("_kind") == 0, F.struct("trigger_no", "ts")), "_owner",
-                              order=order)
-    saved = (owner.filter((F.col("_kind") == 1) & F.col("_owner").isNotNull())
-             .filter(F.unix_micros("ts") - F.unix_micros(F.col("_owner.ts")) < span_us)
-             .groupBy("device_id", F.col("_owner.trigger_no").alias("trigger_no"))
-             .agg(F.count(F.lit(1)).alias("_shots")))
+    saved = burst_photos(triggers, cards, rules).groupBy("device_id", "trigger_no").agg(
+        F.count(F.lit(1)).alias("_shots"))
+    frames = F.lit(rules.burst_frames)
     per = (triggers.join(saved, ["device_id", "trigger_no"], "left")
            .withColumn("photos_saved", F.coalesce(F.col("_shots"), F.lit(0)))
            .withColumn(S.CHUNK, S.chunk_of(F.col("ts"))).repartition("device_id", S.CHUNK))
     totals = S.with_running(per, {"photos_total": F.col("photos_saved")}, order=("ts", "seq"))
     return totals.select("device_id", "trigger_no", "seq", "ts", "manual", "photos_saved",
-                         F.lit(rules.burst_frames).alias("frames_per_burst"),
+                         frames.alias("frames_per_burst"),
+                         F.greatest(frames - F.col("photos_saved"), F.lit(0)).alias("missing"),
+                         F.greatest(F.col("photos_saved") - frames, F.lit(0)).alias("extra"),
                          F.col("photos_total").cast("long"))

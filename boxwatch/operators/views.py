@@ -8,15 +8,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwatch.config import ReportWindow
-from boxwatch.operators.visits import ENTITY, of_roster, roster_keys
+from boxwatch.operators.visits import ENTITY, not_of_roster, of_roster, roster_keys
 
 
-def daily_pivot(v: DataFrame, roster: DataFrame, window: ReportWindow = ReportWindow()) -> DataFrame:
-    """Per roster site and window date: a map of every roster entity to its visit count."""
+def matrix_cells(roster: DataFrame, window: ReportWindow) -> DataFrame:
+    """``site_id, cat_id, date``: every roster entity on every date of the window."""
     first = window.start.date()
     last = (window.as_of - timedelta(days=1)).date()
     dates = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))
-    cells = roster_keys(roster).select(*ENTITY, F.explode(dates).alias("date"))
+    return roster_keys(roster).select(*ENTITY, F.explode(dates).alias("date"))
+
+
+def daily_weight_matrix(v: DataFrame, roster: DataFrame, window: ReportWindow = ReportWindow()) -> DataFrame:
+    """Per roster site and window date: a map of every roster entity to its mean body weight, null without one."""
+    weight = F.when(~F.isnan("cat_weight_g"), F.col("cat_weight_g"))
+    means = of_roster(v, roster).groupBy(*ENTITY, F.to_date("timestamp").alias("date")).agg(F.avg(weight).alias("mean_g"))
+    return (matrix_cells(roster, window).join(means, [*ENTITY, "date"], "left").groupBy("site_id", "date")
+            .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("cat_id", "mean_g")))).alias("weights")))
+
+
+def daily_pivot(v: DataFrame, roster: DataFrame, window: ReportWindow = ReportWindow()) -> DataFrame:
+    """Per roster site and window date: a map of every roster entity to its visit count."""
+    cells = matrix_cells(roster, window)
     counts = (of_roster(v, roster).groupBy(*ENTITY, F.to_date("timestamp").alias("date"))
               .agg(F.count(F.lit(1)).alias("n")))
     filled = (cells.join(counts, [*ENTITY, "date"], "left")
@@ -107,3 +120,28 @@ def alert_baseline_shift(v: DataFrame, roster: DataFrame, window: ReportWindow =
     return (m.filter(F.col("shift").isNotNull() & fired)
             .select("site_id", F.col("cat_id").alias("entity_id"), "metric", "recent", "baseline",
                     "shift", "threshold", F.lit("warning").alias("level")))
+
+
+def missed_visits(v: DataFrame, roster: DataFrame, registry: DataFrame, heard: DataFrame,
+                  window: ReportWindow = ReportWindow()) -> DataFrame:
+    """Roster entities without a visit on the window's last day, with what may explain it.
+
+    ``v`` holds the window's stored rows, unknown animals included, and
+    ``heard`` the ``device_id`` of devices that sent anything that day. A site
+    with unidentified visits may have taken the animal for another, and one
+    with silent devices may have missed it.
+    """
+    last = v.groupBy(*ENTITY).agg(F.max("timestamp").alias("last_visit"))
+    absent = (roster_keys(roster).join(last, ENTITY, "left")
+              .filter(F.col("last_visit").isNull() | (F.to_date("last_visit") < F.lit(window.yesterday))))
+    strangers = (not_of_roster(v.filter(F.to_date("timestamp") == F.lit(window.yesterday)), roster)
+                 .groupBy("site_id").agg(F.count(F.lit(1)).alias("unattributed")))
+    devices = (registry.select("site_id", "device_id")
+               .join(heard.select("device_id").distinct().withColumn("_heard", F.lit(1)), "device_id", "left")
+               .groupBy("site_id").agg(F.count(F.lit(1)).alias("devices"), F.count("_heard").alias("devices_heard")))
+    return (absent.join(strangers, "site_id", "left").join(devices, "site_id", "left")
+            .select("site_id", F.col("cat_id").alias("entity_id"), F.lit("info").alias("level"), "last_visit",
+                    F.coalesce(F.date_diff(F.lit(window.yesterday), "last_visit"), F.lit(window.days))
+                    .cast("long").alias("days_missed"),
+                    *[F.coalesce(name, F.lit(0)).cast("long").alias(name)
+                      for name in ("unattributed", "devices", "devices_heard")]))

@@ -46,6 +46,18 @@ SELECT device_id, seq, ts,
             WHEN coalesce(reverse, false) THEN -((counts - zero) / f) ELSE (counts - zero) / f END AS grams
 FROM g"""
 
+CALIBRATION_DRIFT_SQL = f"""WITH f AS ({CALIBRATION_FACTOR_SQL}),
+  t AS (SELECT f.*, (SELECT min(ts) FROM adc_counts a WHERE a.device_id = f.device_id AND a.seq = f.first_seq) AS ts
+        FROM f),
+  c AS (SELECT t.*, (SELECT {{'factor': c.factor, 'reverse': c.reverse}} FROM load_calibrations c
+                     WHERE c.device_id = t.device_id AND c.valid_from <= t.ts
+                     ORDER BY c.valid_from DESC, c.factor DESC NULLS LAST, c.reverse DESC LIMIT 1) AS cal FROM t),
+  s AS (SELECT *, CASE WHEN cal.factor IS NULL OR isnan(cal.factor) OR cal.factor = 0 THEN 696.0 ELSE cal.factor END
+                  * CASE WHEN cal.reverse THEN -1 ELSE 1 END AS stored FROM c)
+SELECT device_id, first_seq, known_mass_g, factor AS measured_factor, stored AS stored_factor,
+       factor / stored - 1 AS drift, known_mass_g * (factor / stored - 1) AS error_g
+FROM s"""
+
 
 def calibration_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Calibration factor of each known-mass phase of the ADC sessions."""
@@ -56,3 +68,9 @@ def calibrate_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Raw ADC counts converted to grams with the zero and factor in force."""
     return calibration.calibrate_weights(read_table(spark, folder, "adc_counts"),
                                          read_table(spark, folder, "load_calibrations"))
+
+
+def calibration_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured calibration factors against the stored ones, to find scales that need recalibration."""
+    return calibration.calibration_drift(read_table(spark, folder, "adc_counts"),
+                                         read_table(spark, folder, "load_calibrations"))

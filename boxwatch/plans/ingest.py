@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxwatch.session import run_folder
 from boxwatch.sources import logs as L
+from boxwatch.sources.archive import append_visit_csv, read_archive, read_visit_csv
 from boxwatch.sources.sinks import append_table
 from boxwatch.sources.tables import read_table
 
@@ -101,6 +102,22 @@ def ingest_serial_logs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["visits"])
 
 
+def import_archive(spark: SparkSession, archive: str, registry: DataFrame, roster: DataFrame, store: str,
+                   rejects: str) -> DataFrame:
+    """Add the visits of archived text logs to the CSV store and return the store as loaded.
+
+    ``archive`` may name one file, a folder or a pattern. Visits that the store
+    holds already are not added again, so an import can be repeated or done in
+    parts. Visit lines that cannot be read are appended to ``rejects``.
+    """
+    tagged = L.tag_lines(read_archive(spark, archive))
+    parsed, bad = L.split_visit_lines(tagged)
+    stored = read_visit_csv(spark, store).select("device_id", "seq")
+    append_visit_csv(L.visit_rows(parsed, registry, roster).join(stored, ["device_id", "seq"], "left_anti"), store)
+    append_table(bad, rejects)
+    return read_visit_csv(spark, store)
+
+
 LOG_ERROR_SUMMARY_SQL = rf"""WITH c AS (SELECT device_id, seq, count(*) AS copies, any_value(line) AS line
             FROM device_logs GROUP BY device_id, seq),
   s AS (SELECT *, regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS s FROM c),

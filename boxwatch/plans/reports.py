@@ -7,7 +7,9 @@ over the tables, for checking the jobs.
 
 from __future__ import annotations
 
+import functools
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -451,3 +453,63 @@ SELECT site_id, cat_id AS entity_id, metric, CAST(recent AS DOUBLE) AS recent, C
 FROM m WHERE shift IS NOT NULL
   AND CASE WHEN metric = 'weight_change' THEN abs(shift) > threshold
            ELSE shift > threshold OR shift < 1.0 / threshold END"""
+
+
+_ROSTER = "ro AS (SELECT DISTINCT ON (site_id, entity_id) * FROM household_roster)"
+_WINDOW = """v AS (SELECT DISTINCT * FROM visit_records
+      WHERE timestamp >= TIMESTAMP '2025-09-17' AND timestamp < TIMESTAMP '2025-10-01')"""
+
+DAILY_WEIGHT_MATRIX_SQL = f"""WITH {_ROSTER}, {_WINDOW},
+  d AS (SELECT unnest(generate_series(DATE '2025-09-17', DATE '2025-09-30', INTERVAL 1 DAY))::DATE AS date),
+  m AS (SELECT site_id, cat_id, timestamp::DATE AS date, avg(cat_weight_g) FILTER (NOT isnan(cat_weight_g)) AS g
+        FROM v GROUP BY ALL)
+SELECT ro.site_id, d.date, map_from_entries(list((ro.entity_id, m.g) ORDER BY ro.entity_id)) AS weights
+FROM ro CROSS JOIN d LEFT JOIN m ON m.site_id = ro.site_id AND m.cat_id = ro.entity_id AND m.date = d.date
+GROUP BY ro.site_id, d.date"""
+
+MISSED_VISITS_SQL = f"""WITH {_ROSTER}, {_WINDOW},
+  y AS (SELECT * FROM v WHERE timestamp >= TIMESTAMP '2025-09-30'),
+  h AS (SELECT device_id FROM weight_samples WHERE ts >= TIMESTAMP '2025-09-30' AND ts < TIMESTAMP '2025-10-01'
+        UNION SELECT device_id FROM device_logs WHERE ts >= TIMESTAMP '2025-09-30' AND ts < TIMESTAMP '2025-10-01'
+        UNION SELECT device_id FROM motion_polls WHERE ts >= TIMESTAMP '2025-09-30' AND ts < TIMESTAMP '2025-10-01')
+SELECT site_id, entity_id, 'info' AS level, last_visit,
+       coalesce(DATE '2025-09-30' - last_visit::DATE, 14) AS days_missed,
+       (SELECT count(*) FROM y WHERE y.site_id = a.site_id AND (y.cat_id IS NULL OR y.cat_id NOT IN
+          (SELECT entity_id FROM ro WHERE ro.site_id = a.site_id))) AS unattributed,
+       (SELECT count(*) FROM device_registry r WHERE r.site_id = a.site_id) AS devices,
+       (SELECT count(*) FROM device_registry r WHERE r.site_id = a.site_id AND r.device_id IN (SELECT * FROM h))
+         AS devices_heard
+FROM (SELECT ro.site_id, ro.entity_id, max(v.timestamp) AS last_visit FROM ro
+      LEFT JOIN v ON v.site_id = ro.site_id AND v.cat_id = ro.entity_id GROUP BY ALL) a
+WHERE last_visit IS NULL OR last_visit < TIMESTAMP '2025-09-30'"""
+
+_FIRST_BAND = """(SELECT ro.entity_id FROM ro WHERE ro.site_id = v.site_id AND NOT isnan(v.cat_weight_g)
+          AND {difference} <= coalesce(ro.tolerance_g, 300) ORDER BY ro.priority, ro.entity_id LIMIT 1)"""
+
+IDENTITY_AGREEMENT_SQL = f"""WITH {_ROSTER}, {_WINDOW},
+  w AS (SELECT site_id, cat_id AS camera_id,
+               coalesce({_FIRST_BAND.format(difference="abs(v.cat_weight_g - ro.reference_g)")}, 0) AS weight_id
+        FROM v WHERE method = 'CAM' AND cat_id IS NOT NULL)
+SELECT site_id, camera_id, weight_id, count(*) AS visits,
+       count(*) / sum(count(*)) OVER (PARTITION BY site_id, camera_id) AS share
+FROM w GROUP BY site_id, camera_id, weight_id"""
+
+
+def daily_weight_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Date-by-entity matrix of daily mean body weight per site over the report window."""
+    return views.daily_weight_matrix(report_input(spark, folder), _roster(spark, folder), WINDOW)
+
+
+def missed_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster entities that did not visit yesterday, with hints at silent devices and unidentified visits."""
+    day = [F.lit(WINDOW.as_of - timedelta(days=n)).cast("timestamp") for n in (1, 0)]
+    heard = [read_table(spark, folder, name).filter((F.col("ts") >= day[0]) & (F.col("ts") < day[1]))
+             .select("device_id").distinct() for name in ("weight_samples", "device_logs", "motion_polls")]
+    return views.missed_visits(vis.window_rows(_visits(spark, folder), WINDOW), _roster(spark, folder),
+                               read_table(spark, folder, "device_registry"), functools.reduce(DataFrame.union, heard),
+                               WINDOW)
+
+
+def identity_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often weight matching names the entity that the camera named, per site."""
+    return identity.identity_agreement(vis.window_rows(_visits(spark, folder), WINDOW), _roster(spark, folder))

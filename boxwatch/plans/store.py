@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwatch.operators.visits import VISIT_COLUMNS
+from boxwatch.config import ReportWindow
+from boxwatch.operators.identity import reidentify
+from boxwatch.operators.visits import VISIT_COLUMNS, refine_roster, window_rows
+from boxwatch.plans.reports import REFINE_ROSTER_SQL
 from boxwatch.session import run_folder
-from boxwatch.sources.sinks import read_snapshot, write_snapshot
+from boxwatch.sources.sinks import read_snapshot, replace_partitions, write_snapshot
 from boxwatch.sources.tables import read_table
 from boxwatch.sources.wire import wire_lines
 
@@ -27,6 +30,23 @@ SELECT device_id, timestamp,
   || ',"entry_ms":' || coalesce(entry_ms, 0) || ',"exit_ms":' || coalesce(exit_ms, 0) || '}' AS line
 FROM a"""
 
+REIDENTIFY_VISITS_SQL = f"""
+WITH n AS ({REFINE_ROSTER_SQL}),
+  ro AS (SELECT DISTINCT ON (site_id, entity_id) h.*, n.new_reference_g FROM household_roster h
+         JOIN n USING (site_id, entity_id)),
+  v AS (SELECT DISTINCT * FROM visit_records),
+  m AS (SELECT v.*, CASE WHEN method = 'CAM' OR isnan(cat_weight_g) THEN NULL ELSE
+          (SELECT {{'id': ro.entity_id, 'name': ro.name}} FROM ro WHERE ro.site_id = v.site_id
+           AND round(abs(v.cat_weight_g - ro.new_reference_g), 3) <= coalesce(ro.tolerance_g, 300)
+           ORDER BY ro.priority, ro.entity_id LIMIT 1) END AS hit, coalesce(method = 'CAM', false) AS cam FROM v)
+SELECT timestamp, site_id, device_id, cat_id AS old_cat_id,
+       CASE WHEN cam THEN cat_id ELSE coalesce(hit.id, 0) END AS cat_id,
+       CASE WHEN cam THEN cat_name WHEN hit IS NULL THEN 'Unknown' ELSE hit.name END AS cat_name,
+       CASE WHEN cam THEN method ELSE 'WEIGHT' END AS method,
+       CASE WHEN cam THEN confidence WHEN hit IS NULL THEN 0 ELSE 0.85 END AS confidence,
+       duration_s, cat_weight_g, excrement_g, entry_ms, exit_ms
+FROM m"""
+
 
 def compacted(visits: DataFrame) -> DataFrame:
     """Every distinct stored row once, with its UTC ``date``."""
@@ -58,3 +78,33 @@ def export_wire_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = os.path.join(run_folder(spark, "export_wire_lines"), "lines")
     run_export(read_table(spark, folder, "visit_records"), out)
     return wire_lines(read_table(spark, folder, "visit_records").select(*VISIT_COLUMNS))
+
+
+def run_reidentification(spark: SparkSession, store: str, refined: DataFrame, roster: DataFrame) -> list:
+    """Correct the identities in the store partitioned by ``date``; returns the dates that changed.
+
+    Only those dates are written again, from a copy made beside the store, so
+    a failed run can be repeated. A second run finds nothing to change.
+    """
+    identified = ["cat_id", "cat_name", "method", "confidence"]
+    rows = spark.read.parquet(store)
+    corrected = reidentify(rows.withColumn("_before", F.struct(*identified)), refined, roster)
+    changed = ~F.struct(*identified).eqNullSafe(F.col("_before"))
+    dates = [r.date for r in corrected.where(changed).select("date").distinct().collect()]
+    if dates:
+        staged = run_folder(spark, "reidentified")
+        corrected.where(F.col("date").isin(dates)).select(rows.columns).write.parquet(staged)
+        replace_partitions(spark.read.parquet(staged), store, ["date"])
+    return sorted(dates)
+
+
+def reidentify_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The visit store with identities corrected after the roster's reference weights were refined."""
+    visits, roster = read_table(spark, folder, "visit_records"), read_table(spark, folder, "household_roster")
+    out = run_folder(spark, "reidentify_visits")
+    refined, store = os.path.join(out, "roster"), os.path.join(out, "visits")
+    refine_roster(window_rows(visits, ReportWindow()), roster).write.parquet(refined)
+    replace_partitions(compacted(visits).withColumn("old_cat_id", F.col("cat_id")), store, ["date"])
+    run_reidentification(spark, store, spark.read.parquet(refined), roster)
+    columns = [c for c in VISIT_COLUMNS if c not in ("timestamp", "site_id", "device_id")]
+    return spark.read.parquet(store).select("timestamp", "site_id", "device_id", "old_cat_id", *columns)

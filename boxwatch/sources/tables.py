@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 TABLES = (
     "weight_samples", "device_logs", "visit_records", "cam_packets", "motion_polls",
     "tare_events", "load_calibrations", "adc_counts", "device_registry",
-    "household_roster", "frame_scores", "photo_files",
+    "household_roster", "frame_scores", "photo_files", "card_photos",
 )
 
 
