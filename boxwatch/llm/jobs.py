@@ -27,7 +27,7 @@ def good_labels(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance for a corpus like the good labelled ones, and whether it is kept."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
-    return quality.resample(documents, good_labels(spark, folder)).drop("text")
+    return quality.resample(documents, good_labels(spark, folder), columns=["doc_id"])
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boxwatch.llm.common import written
 from boxwatch.session import ship_package
 
 TOKENS = re.compile(r"\w+|[^\w\s]+")
@@ -19,6 +20,7 @@ BUCKET_BITS = 18
 PRIOR = 3.0
 TEMPERATURE = 0.01
 CACHED_WORDS = 500_000
+LABELLED_ROWS = 30_000
 
 
 class Features:
@@ -44,8 +46,7 @@ def fit(labelled: DataFrame, text: str = "text", good: str = "good") -> np.ndarr
     """Log importance of each n-gram bucket: its rate in good texts over its rate in all labelled texts.
 
     A text counts once per bucket. Both rates are drawn together by ``PRIOR``
-    texts. All labelled rows are used; what reaches the driver is one row per
-    bucket. The first row of the result is for new texts. The second and third
+    texts. What reaches the driver is one row per bucket. The first row of the result is for new texts. The second and third
     are for labelled texts, other and good ones, and leave out the text's own
     count, so that it scores as a new text would.
     """
@@ -118,19 +119,55 @@ def cut_score(scored: DataFrame, good: str = "good") -> float:
     return float(rows["step"][lowest] + rows["step"][lowest - 1] + 1) / 200
 
 
-def resample(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` with ``importance`` and ``kept``.
-
-    ``labels`` holds ``key`` and ``good``; a key labelled both ways is not good.
-    Each text gets Gumbel noise, drawn from a hash of its key so that reruns agree
-    and scaled by ``TEMPERATURE``. Texts whose noisy score reaches the labels' cut
-    stay, so their number is not fixed. Without labels every row stays.
-    """
+def drawn_labels(labels: DataFrame, key: str, limit: int) -> DataFrame:
+    """About ``limit`` of the labelled keys, by a hash, or all of fewer: ``_key, good``. Keys labelled both ways are not good."""
     marks = (labels.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
              .agg(F.min(F.coalesce("good", F.lit(False))).alias("good")))
-    labelled = df.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(marks, "_key")
+    share = min(1.0, limit / max(1, marks.count()))
+    return marks.where(F.pmod(F.xxhash64("_key", F.lit("draw")), F.lit(1 << 32)) < share * (1 << 32))
+
+
+def kth_highest(rows: DataFrame, k: int, score: str = "noisy", tie: str = "tie") -> tuple[float, int]:
+    """Score and tie breaker of the row that ranks ``k``, which must exist.
+
+    Rows are counted per score range, then again in finer ranges of the one that
+    holds the row. Only rows of the last range, which share six decimals, are ranked.
+    """
+    for parts in (100, 1_000_000):
+        step = F.floor(F.col(score) * parts)
+        counts = rows.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()
+        at = int((counts["count"].cumsum() >= k).to_numpy().argmax())
+        k -= int(counts["count"][:at].sum())
+        rows = rows.where(step == int(counts["step"][at]))
+    last = rows.orderBy(F.desc(score), F.desc(tie)).select(score, tie).limit(k).collect()[-1]
+    return last[0], last[1]
+
+
+def resample(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+             columns: list[str] | None = None, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+    """``columns`` of ``df`` (default: all) with ``importance`` and ``kept``: a sample by Gumbel top-k.
+
+    ``labels`` holds ``key`` and ``good``; about ``labelled_rows`` of them are
+    used. The sample has as many rows as reach the labels' cut. They are drawn
+    without replacement with odds of ``exp(importance / TEMPERATURE)``: each row
+    gets Gumbel noise from a hash of its key, so that reruns agree, and the
+    highest sums stay. Copies that share key and text stay or go together.
+    Without labels every row stays.
+    """
+    columns = columns or df.columns
+    # The drawn labels are few by design, so they go to the texts, not the texts to them.
+    drawn = F.broadcast(drawn_labels(labels, key, labelled_rows))
+    labelled = df.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(drawn, "_key")
     weights = fit(labelled)
     cut = cut_score(with_importance(labelled, weights, good="good"))
-    uniform = (F.pmod(F.xxhash64(key), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    scored = written(with_importance(df, weights, text).select(*columns, "importance", F.xxhash64(key).alias("_tie")),
+                     "importance")
+    uniform = (F.pmod("_tie", F.lit(1 << 40)) + 0.5) / float(1 << 40)
     noisy = F.col("importance") - TEMPERATURE * F.log(-F.log(uniform))
-    return with_importance(df, weights, text).withColumn("kept", noisy >= cut)
+    size = scored.where(F.col("importance") >= cut).count()
+    if size:
+        lowest, tie = kth_highest(scored.select(noisy.alias("noisy"), F.col("_tie").alias("tie")), size)
+        kept = (noisy > lowest) | ((noisy == lowest) & (F.col("_tie") >= tie))
+    else:
+        kept = F.lit(False)
+    return scored.withColumn("kept", kept).drop("_tie")

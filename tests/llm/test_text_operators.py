@@ -220,6 +220,24 @@ def test_quality_on_held_out_texts(spark, empty):
     assert quality.resample(empty, labels).count() == 0
 
 
+def test_quality_keeps_the_top_k_of_the_noisy_scores(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TEMPERATURE", 0.5)
+    rng = random.Random(3)
+    data = [(i, " ".join(rng.choices(["spam", *"abcdefgh"], k=rng.randint(0, 30))), "x") for i in range(500)]
+    docs = spark.createDataFrame(data, "doc_id bigint, text string, kept string")
+    labels = spark.createDataFrame([(i, "spam" not in t) for i, t, _ in data], "doc_id bigint, good boolean")
+    got = quality.resample(docs, labels, columns=["doc_id"]).selectExpr("*", "xxhash64(doc_id) as h").collect()
+
+    def noisy(r):
+        return r.importance - 0.5 * math.log(-math.log((r.h % 2**40 + 0.5) / 2**40))
+
+    kept = {r.doc_id for r in got if r.kept}
+    assert kept == {r.doc_id for r in sorted(got, key=noisy)[-len(kept):]}
+    # The noise matters: not simply the highest scores stay.
+    assert 0 < len(kept) < 500 and kept != {r.doc_id for r in sorted(got, key=lambda r: r.importance)[-len(kept):]}
+    assert quality.drawn_labels(labels, "doc_id", 100).count() in range(60, 140)
+
+
 def test_quality_of_very_long_texts(spark):
     """Made-up texts: bad ones hold four bad words each, one good text in ten holds one by chance."""
     rng = random.Random(2)
