@@ -81,9 +81,10 @@ def decode_png(data: bytes | None) -> tuple[int, int, np.ndarray] | None:
         if header is None or not idat or not ended:
             return None
         width, height, depth, color, _, _, interlace = header
-        if depth != 8 or interlace not in PASSES or color not in CHANNELS or width == 0 or height == 0:
+        if depth not in (8, 16) or interlace not in PASSES or color not in CHANNELS or width == 0 or height == 0:
             return None
-        channels = CHANNELS[color]
+        size = depth // 8
+        channels = CHANNELS[color] * size
         raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
     except (zlib.error, struct.error, ValueError):
         return None
@@ -100,6 +101,7 @@ def decode_png(data: bytes | None) -> tuple[int, int, np.ndarray] | None:
             return None
         px[top::down, left::right] = rows.reshape(h, w, channels)
         start += h * (w * channels + 1)
+    px = px[..., ::size]  # the high byte of each sample
     if color == 3:
         if palette is None or px.max() >= len(palette):
             return None

@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 from boxwatch.config import DatasetRules
 from boxwatch.functions.png import decode_png
 from boxwatch.session import ship_package
+from boxwatch.sources.images import PIXELS as DECODED
+from boxwatch.sources.images import is_plain_png, read_images
 
 NUMBERED = r"^(img|photo)_([0-9]+)\.(jpg|png)$"
-DECODED = T.StructType([T.StructField("width", T.IntegerType()), T.StructField("height", T.IntegerType()),
-                        T.StructField("pixels", T.ArrayType(T.IntegerType()))])
 
 
 def global_values(one_row: DataFrame) -> dict:
@@ -132,12 +132,19 @@ def decode(content: Column) -> Column:
 
 
 def decoded_images(files: DataFrame) -> DataFrame:
-    """Labelled images whose content decodes: ``path, label, width, height, pixels``."""
+    """Labelled images whose content decodes: ``path, label, width, height, pixels``.
+
+    Ordinary PNGs are decoded where they are; JPEGs and all other contents go through Spark's image source.
+    """
     ship_package(files.sparkSession)
     images = labelled_files(files).filter(is_image_name(F.col("path")))
-    return (images.withColumn("_img", decode(F.col("content")))
-            .filter(F.col("_img.pixels").isNotNull())
-            .select("path", "label", "_img.width", "_img.height", "_img.pixels", "content"))
+    plain = F.coalesce(is_plain_png(F.col("content")), F.lit(False))
+    columns = ["path", "label", "width", "height", "pixels", "content"]
+    native = (images.filter(plain).withColumn("_img", decode(F.col("content")))
+              .filter(F.col("_img.pixels").isNotNull()).select("path", "label", "_img.*", "content"))
+    others = images.filter(~plain)
+    read = others.withColumn("digest", F.sha2("content", 256)).join(read_images(others), "digest")
+    return native.select(columns).union(read.select(columns))
 
 
 def classifier_dataset(files: DataFrame, rules: DatasetRules = DatasetRules()) -> DataFrame:

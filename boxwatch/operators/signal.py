@@ -18,18 +18,24 @@ SAMPLE_COLUMNS = ["device_id", "ts", "seq", "uptime_ms", "grams"]
 WRAP = 1 << 32
 
 
-def finite(col: Column) -> Column:
+def given(col: Column) -> Column:
+    """Neither null nor NaN; what stands for an overload, infinity, passes."""
     return col.isNotNull() & ~F.isnan(col)
 
 
+def weighable(col: Column) -> Column:
+    """A reading the visit detector can follow: a number, not infinite."""
+    return given(col) & (F.abs(col) < float("inf"))
+
+
 def distinct_samples(samples: DataFrame, chunk_s: int = S.DEFAULT_CHUNK_S) -> DataFrame:
     """Chunked, de-duplicated samples."""
     return S.chunked(samples.select(*SAMPLE_COLUMNS), chunk_s=chunk_s, distinct_on=["seq"])
 
 
 def kept_samples(samples: DataFrame, chunk_s: int = S.DEFAULT_CHUNK_S) -> DataFrame:
-    """Distinct samples with a finite reading."""
-    return distinct_samples(samples, chunk_s).filter(finite(F.col("grams")))
+    """Distinct samples with a reading."""
+    return distinct_samples(samples, chunk_s).filter(given(F.col("grams")))
 
 
 def rolling_baseline(samples: DataFrame, rules: LiveRules = LiveRules()) -> DataFrame:
@@ -67,7 +73,7 @@ def capture_sessions(samples: DataFrame, gap_s: float = 60.0) -> DataFrame:
     return (numbered.groupBy("device_id", "session_no")
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                  F.count(F.lit(1)).alias("rows"),
-                 F.max(F.when(finite(F.col("grams")), F.col("grams"))).alias("max_grams"))
+                 F.max(F.when(given(F.col("grams")), F.col("grams"))).alias("max_grams"))
             .select("device_id", F.col("session_no").cast("long"), "start_ts", "end_ts", "rows", "max_grams"))
 
 
@@ -119,7 +125,7 @@ def tare_zero(samples: DataFrame, tares: DataFrame) -> DataFrame:
     the sample order (before samples of the same instant) and the anchor is
     the first sample walking forward, found with a reversed running value.
     """
-    kept = samples.select(*SAMPLE_COLUMNS).filter(finite(F.col("grams")))
+    kept = samples.select(*SAMPLE_COLUMNS).filter(given(F.col("grams")))
     events = (tares.dropDuplicates(["device_id", "seq"])
               .select("device_id", "ts", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("long").alias("uptime_ms"),
                       F.lit(None).cast("double").alias("grams"), F.col("seq").alias("_event"))

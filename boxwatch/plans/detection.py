@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boxwatch.operators import detection
 from boxwatch.session import run_folder
-from boxwatch.sources.sinks import replace_partitions
+from boxwatch.sources.sinks import has_snapshot, read_snapshot, write_snapshot
 from boxwatch.sources.tables import read_table
 
 
@@ -30,17 +30,22 @@ def run_detection(samples: DataFrame, tares: DataFrame, packets: DataFrame, regi
                   roster: DataFrame, out: str) -> dict[str, str]:
     """Detect, fuse and store visits under ``out``.
 
-    Episodes are computed once and persisted; visits are written partitioned
-    by entry date with dynamic partition overwrite, so rerunning a day
-    replaces that day; false alarms go to a side table the same way.
+    Episodes are computed once and persisted. Each table is a new snapshot by
+    entry date: days that have samples are replaced, also by nothing, and the
+    visits of all other days stay. So a rerun of a day leaves no old visit.
     """
+    spark = samples.sparkSession
+    days = samples.select(F.to_date("ts").alias("date")).distinct()
     episodes = detection.detect_episodes(samples, tares).persist()
     try:
         visits = detection.fuse_visits(episodes, packets, registry, roster)
         paths = {"visits": os.path.join(out, "visits"), "false_alarms": os.path.join(out, "false_alarms")}
-        replace_partitions(visits.withColumn("date", F.to_date("entry_ts")), paths["visits"], ["date"])
-        alarms = episodes.filter(F.col("outcome") == "false_alarm").withColumn("date", F.to_date("entry_ts"))
-        replace_partitions(alarms, paths["false_alarms"], ["date"])
+        alarms = episodes.filter(F.col("outcome") == "false_alarm")
+        for name, rows in (("visits", visits), ("false_alarms", alarms)):
+            rows = rows.withColumn("date", F.to_date("entry_ts"))
+            if has_snapshot(spark, paths[name]):
+                rows = rows.unionByName(read_snapshot(spark, paths[name]).join(days, "date", "left_anti"))
+            write_snapshot(rows, paths[name], ["date"])
     finally:
         episodes.unpersist()
     return paths
@@ -52,4 +57,4 @@ def detect_visits(spark: SparkSession, folder: str) -> DataFrame:
     paths = run_detection(*(read_table(spark, folder, t) for t in
                             ("weight_samples", "tare_events", "cam_packets", "device_registry", "household_roster")),
                           out)
-    return spark.read.parquet(paths["visits"]).select(*detection.VISIT_COLUMNS)
+    return read_snapshot(spark, paths["visits"]).select(*detection.VISIT_COLUMNS)

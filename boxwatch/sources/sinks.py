@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 CURRENT = "CURRENT"
 
@@ -32,8 +34,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
 def write_snapshot(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot of ``target`` and make it current in one rename.
 
-    The data goes to ``target/snapshots/<id>``; then a pointer file naming the
-    snapshot is written beside it and renamed over ``target/CURRENT``.
+    The data goes to ``target/snapshots/<id>``; then a pointer file with the
+    snapshot's name and columns is written beside it and renamed over ``target/CURRENT``.
     Readers of :func:`read_snapshot` see the old or the new snapshot, never a
     partial one, and a rerun simply publishes an equal snapshot.
     """
@@ -46,7 +48,7 @@ def write_snapshot(df: DataFrame, target: str, partition_by: list[str] | None =
     fs, _, jvm = _hadoop_fs(spark, target)
     staged = jvm.org.apache.hadoop.fs.Path(f"{target}/_{CURRENT}.{snap}")
     out = fs.create(staged, False)
-    out.write(bytearray(snap.encode("ascii")))
+    out.write(bytearray(f"{snap}\n{df.schema.json()}\n".encode()))
     out.close()
     current = jvm.org.apache.hadoop.fs.Path(f"{target}/{CURRENT}")
     # rename with OVERWRITE replaces the pointer atomically where the store supports it
@@ -58,15 +60,15 @@ def write_snapshot(df: DataFrame, target: str, partition_by: list[str] | None =
     return snap
 
 
-def current_snapshot(spark: SparkSession, target: str) -> str:
-    fs, _, jvm = _hadoop_fs(spark, target)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{target}/{CURRENT}"))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
-    snap = reader.readLine().strip()
-    reader.close()
-    return snap
+def has_snapshot(spark: SparkSession, target: str) -> bool:
+    fs, path, _ = _hadoop_fs(spark, f"{target}/{CURRENT}")
+    return fs.exists(path)
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The current snapshot of a table written by :func:`write_snapshot`."""
-    return spark.read.parquet(f"{target}/snapshots/{current_snapshot(spark, target)}")
+    """The current snapshot of a table written by :func:`write_snapshot`; one without rows keeps its columns."""
+    fs, pointer, jvm = _hadoop_fs(spark, f"{target}/{CURRENT}")
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(pointer), "UTF-8"))
+    snap, schema = reader.readLine(), reader.readLine()
+    reader.close()
+    return spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(f"{target}/snapshots/{snap}")

@@ -4,15 +4,17 @@ import os
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxwatch.config import ReportWindow
 from boxwatch.operators import calibration, identity, motion, views
 from boxwatch.operators.visits import window_rows
 from boxwatch.plans import ingest, store
+from boxwatch.plans.detection import run_detection
 from boxwatch.sources import archive
-from boxwatch.sources.sinks import replace_partitions
+from boxwatch.sources.sinks import read_snapshot, replace_partitions
 
-from .frames import at, roster, visit, visits
+from .frames import at, roster, samples, visit, visits
 
 WINDOW = ReportWindow()
 
@@ -128,3 +130,23 @@ def test_calibration_drift(spark):
     got = [tuple(r) for r in calibration.calibration_drift(adc, stored).collect()]
     assert got == [(1, 5, 100.0, -710.0, -700.0, pytest.approx(1 / 70), pytest.approx(100 / 70))]
     assert calibration.calibration_drift(adc, stored.limit(0)).first().stored_factor == 696.0
+
+
+def test_a_rerun_replaces_whole_days(spark, tmp_path):
+    """A second run finds no visit on the first day any more; the visit of the other day stays."""
+    def run(readings, day):
+        feed = samples(spark, readings).withColumn("ts", F.col("ts") + F.make_dt_interval(F.lit(day)))
+        return run_detection(feed, *empty, str(tmp_path / "store"))["visits"]
+
+    empty = [spark.createDataFrame([], schema) for schema in (
+        "device_id long, ts timestamp, seq long, kind string",
+        "device_id long, ts timestamp, seq long, entity_id int, confidence double, sent_ms long",
+        "device_id long, site_id long")] + [roster(spark)]
+    # An infinite reading is an overload and must not become the visit's peak.
+    trace = [0.0] * 20 + [4300.0, 4300.0, float("inf"), 4350.0] + [4340.0] * 27 + [40.0] * 6
+    run(trace, 0)
+    stored = run(trace, 1)
+    assert sorted(r.date.day for r in read_snapshot(spark, stored).collect()) == [20, 21]
+    assert read_snapshot(spark, stored).where("weight_g > 5000").count() == 0
+    run([0.0] * 50, 0)
+    assert [r.date.day for r in read_snapshot(spark, stored).collect()] == [21]

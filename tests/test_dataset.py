@@ -1,6 +1,8 @@
 """Classifier data jobs: exact splits, pixel maths against NumPy, PCA against an eigen-decomposition."""
 
 import os
+import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -109,3 +111,33 @@ def test_images_of_other_sizes_are_scaled(spark):
     images = spark.createDataFrame(rows, "path string, width int, height int, pixels array<int>")
     got = {r.path: r.pixels for r in D.resized(images, 16).collect()}
     assert got == {"a": [7] * 768, "b": [9] * 768, "c": [200] * 768}
+
+
+def encoded(spark, kind, colour, size=(16, 12)):
+    """An image of one colour in the format ``kind``, written by the JVM."""
+    jvm = spark.sparkContext._jvm
+    image = jvm.java.awt.image.BufferedImage(*size, 1)
+    for x in range(size[0]):
+        for y in range(size[1]):
+            image.setRGB(x, y, colour)
+    out = jvm.java.io.ByteArrayOutputStream()
+    assert jvm.javax.imageio.ImageIO.write(image, kind, out)
+    return bytes(out.toByteArray())
+
+
+def test_camera_photos_and_other_formats(spark):
+    photo = encoded(spark, "jpg", 0xC86432)
+    deep = b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)) for kind, body in [
+            (b"IHDR", struct.pack(">IIBBBBB", 2, 1, 16, 2, 0, 0, 0)),
+            (b"IDAT", zlib.compress(b"\0" + struct.pack(">6H", 256, 512, 768, 65535, 0, 255))), (b"IEND", b"")])
+    data = {"a/img_1.jpg": photo, "b/img_1.jpg": photo, "a/img_2.png": encoded(spark, "bmp", 0x010203),
+            "a/img_3.png": deep, "a/img_4.jpg": b"no image", "a/img_5.jpg": photo[:60], "a/img_6.jpg": b"", "a/img_7.png": None}
+    files = spark.createDataFrame([(f"dataset/{path}", None, len(body or b""), body) for path, body in data.items()],
+                                  "path string, modified timestamp, length long, content binary")
+    got = {r.path[8:]: r for r in D.decoded_images(files).collect()}
+    assert set(got) == {"a/img_1.jpg", "b/img_1.jpg", "a/img_2.png", "a/img_3.png"}
+    assert (got["b/img_1.jpg"].width, got["b/img_1.jpg"].height) == (16, 12)
+    assert np.abs(np.array(got["a/img_1.jpg"].pixels).reshape(-1, 3) - [200, 100, 50]).max() <= 4
+    assert got["a/img_2.png"].pixels == [1, 2, 3] * 192
+    assert got["a/img_3.png"].pixels == [1, 2, 3, 255, 0, 0]
