@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, StandardScaler, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -131,22 +131,28 @@ def decode(content: Column) -> Column:
     return F.pandas_udf(_decode_series, DECODED)(content)
 
 
-def decoded_images(files: DataFrame) -> DataFrame:
-    """Labelled images whose content decodes: ``path, label, width, height, pixels``.
+def decoded(images: DataFrame) -> DataFrame:
+    """The rows of ``images`` whose ``content`` decodes, with ``width``, ``height`` and ``pixels``.
 
     Ordinary PNGs are decoded where they are; JPEGs and all other contents go through Spark's image source.
     """
-    ship_package(files.sparkSession)
-    images = labelled_files(files).filter(is_image_name(F.col("path")))
+    ship_package(images.sparkSession)
     plain = F.coalesce(is_plain_png(F.col("content")), F.lit(False))
-    columns = ["path", "label", "width", "height", "pixels", "content"]
+    columns = [*images.columns, "width", "height", "pixels"]
     native = (images.filter(plain).withColumn("_img", decode(F.col("content")))
-              .filter(F.col("_img.pixels").isNotNull()).select("path", "label", "_img.*", "content"))
+              .filter(F.col("_img.pixels").isNotNull()).select(*images.columns, "_img.*"))
     others = images.filter(~plain)
     read = others.withColumn("digest", F.sha2("content", 256)).join(read_images(others), "digest")
     return native.select(columns).union(read.select(columns))
 
 
+def decoded_images(files: DataFrame) -> DataFrame:
+    """Labelled images whose content decodes: ``path, label, width, height, pixels, content``."""
+    images = labelled_files(files).filter(is_image_name(F.col("path")))
+    return (decoded(images.select("path", "label", "content"))
+            .select("path", "label", "width", "height", "pixels", "content"))
+
+
 def classifier_dataset(files: DataFrame, rules: DatasetRules = DatasetRules()) -> DataFrame:
     """Distinct decodable images per label (first path of a repeated content wins), split 80/20."""
     return classifier_dataset_from(decoded_images(files), rules)
@@ -266,25 +272,61 @@ def colour_features(images: DataFrame) -> DataFrame:
     return images.withColumn("features", array_to_vector(values))
 
 
-def train_classifier(images: DataFrame, split: DataFrame, max_iter: int = 60, reg: float = 0.01) -> DataFrame:
-    """Multinomial logistic regression on the train split; predicted label and confidence per test image.
+def fit_classifier(train: DataFrame, max_iter: int = 60, reg: float = 0.01) -> PipelineModel:
+    """Multinomial logistic regression on ``features`` and ``label``.
 
-    L-BFGS on a fixed data set is deterministic, so reruns give the same predictions.
+    L-BFGS on a fixed data set is deterministic, so reruns give the same model up to rounding.
     """
-    data = (colour_features(resized(images, 16)).join(split.select("path", "split"), "path")
-            .select("path", "label", "split", "features").persist())
-    train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
     indexer = StringIndexer(inputCol="label", outputCol="_y", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="features", labelCol="_y", family="multinomial",
                             maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=True)
+    return Pipeline(stages=[indexer, lr]).fit(train)
+
+
+def classified(model: PipelineModel, images: DataFrame) -> DataFrame:
+    """``images`` with the ``predicted`` label of their ``features`` and its ``confidence``."""
+    names = F.array(*[F.lit(x) for x in model.stages[0].labels])
+    scored = model.stages[1].transform(images)
+    return (scored.withColumn("predicted", F.element_at(names, F.col("prediction").cast("int") + 1))
+            .withColumn("confidence", F.array_max(vector_to_array("probability")))
+            .select(*images.columns, "predicted", "confidence"))
+
+
+def train_classifier(images: DataFrame, split: DataFrame, max_iter: int = 60, reg: float = 0.01) -> DataFrame:
+    """Predicted label and confidence of each test image from a classifier of the train split."""
     # The optimiser makes one pass per iteration; the persisted features keep
     # those passes from decoding the images again.
-    model = Pipeline(stages=[indexer, lr]).fit(train)
-    labels = model.stages[0].labels
-    scored = model.transform(test)
-    names = F.array(*[F.lit(x) for x in labels])
-    return scored.select("path", "label", F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted"),
-                         F.array_max(vector_to_array("probability")).alias("confidence"))
+    data = (colour_features(resized(images, 16)).join(split.select("path", "split"), "path")
+            .select("path", "label", "split", "features").persist())
+    model = fit_classifier(data.filter(F.col("split") == "train"), max_iter, reg)
+    return (classified(model, data.filter(F.col("split") == "test"))
+            .select("path", "label", "predicted", "confidence"))
+
+
+def undisputed(images: DataFrame) -> DataFrame:
+    """Images whose content is filed under one label only; misfiled copies would teach both labels."""
+    disputed = (images.groupBy(F.sha2("content", 256).alias("_digest"))
+                .agg(F.count_distinct("label").alias("_labels")).filter("_labels > 1"))
+    return images.withColumn("_digest", F.sha2("content", 256)).join(disputed, "_digest", "left_anti").drop("_digest")
+
+
+def captured_photos(files: DataFrame) -> DataFrame:
+    """The devices' own photos, ``captures/<device in hexadecimal>/<name>``: ``path, device_id, content``."""
+    part = F.split("path", "/")
+    device = F.when(part[1].rlike("^[0-9a-fA-F]{1,16}$"), F.conv(part[1], 16, 10).try_cast("long"))
+    return (files.filter((part[0] == "captures") & (F.size(part) == 3) & is_image_name(F.col("path")))
+            .select("path", device.alias("device_id"), "content"))
+
+
+def label_captures(photos: DataFrame, model: PipelineModel, min_confidence: float = 0.6) -> DataFrame:
+    """What a saved classifier sees in the captured photos; ``certain`` from ``min_confidence`` on.
+
+    Confidence is rounded, so that equal photos get equal rows in every run.
+    """
+    images = colour_features(resized(decoded(photos), 16)).select("path", "device_id", "features")
+    return (classified(model, images).withColumn("confidence", F.round("confidence", 6))
+            .select("path", "device_id", F.col("predicted").alias("label"), "confidence",
+                    (F.col("confidence") >= min_confidence).alias("certain")))
 
 
 def evaluate_classifier(predictions: DataFrame, rules: DatasetRules = DatasetRules()) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,3 +114,23 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts, per-label recall and accuracy of the classifier's test predictions."""
     return D.evaluate_classifier(train_classifier(spark, folder))
+
+
+def run_training(files: DataFrame, path: str) -> None:
+    """Train the classifier on the labelled set's train images and save it at ``path``."""
+    images = D.decoded_images(files).persist()
+    split = D.classifier_dataset_from(images).filter(F.col("split") == "train").select("path")
+    train = (D.colour_features(D.resized(D.undisputed(images).join(split, "path", "left_semi"), 16))
+             .select("label", "features").persist())
+    try:
+        D.fit_classifier(train).write().save(path)
+    finally:
+        train.unpersist()
+        images.unpersist()
+
+
+def label_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The devices' own photos, labelled by a classifier trained on the labelled image set."""
+    model = os.path.join(run_folder(spark, "label_captures"), "model")
+    run_training(_files(spark, folder), model)
+    return D.label_captures(D.captured_photos(_files(spark, folder)), PipelineModel.load(model))

@@ -6,10 +6,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from boxwatch.functions.png import decode_png
 from boxwatch.operators import dataset as D
+from boxwatch.plans.dataset import run_training
 from boxwatch.sources.tables import read_table
 
 
@@ -141,3 +143,22 @@ def test_camera_photos_and_other_formats(spark):
     assert np.abs(np.array(got["a/img_1.jpg"].pixels).reshape(-1, 3) - [200, 100, 50]).max() <= 4
     assert got["a/img_2.png"].pixels == [1, 2, 3] * 192
     assert got["a/img_3.png"].pixels == [1, 2, 3, 255, 0, 0]
+
+
+def test_labelling_captures_with_a_saved_model(spark, tmp_path):
+    """Made-up photos: reddish ones are ``red``, bluish ones ``blue``; one blue photo is also filed under red."""
+    data = [(f"dataset/{label}/img_{i:05}.png", encoded(spark, "png", base + 0x010101 * i, (16, 16)))
+            for label, base in (("red", 0xC02020), ("blue", 0x2020C0)) for i in range(12)]
+    data.append(("dataset/red/img_00090.png", data[15][1]))
+    shots = {"captures/00ff/a.png": data[15][1], "captures/00ff/b.PNG": data[15][1],
+             "captures/xyz/c.jpg": encoded(spark, "jpg", 0xC12222, (40, 30)), "captures/1/d.txt": data[0][1],
+             "captures/1/e.png": b"no image", "other/1/f.png": data[0][1]}
+    files = spark.createDataFrame([(path, None, len(body), body) for path, body in [*data, *shots.items()]],
+                                  "path string, modified timestamp, length long, content binary")
+    model = str(tmp_path / "model")
+    run_training(files, model)
+    got = {r.path: r for r in D.label_captures(D.captured_photos(files), PipelineModel.load(model)).collect()}
+    assert {p: (r.device_id, r.label, r.certain) for p, r in got.items()} == {
+        "captures/00ff/a.png": (255, "blue", True), "captures/00ff/b.PNG": (255, "blue", True),
+        "captures/xyz/c.jpg": (None, "red", True)}
+    assert got["captures/00ff/a.png"].confidence == got["captures/00ff/b.PNG"].confidence
