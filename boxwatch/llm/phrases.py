@@ -140,47 +140,32 @@ def id_rows(batches, kept: SeenFilter):
             yield np.concatenate(ids)
 
 
-def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """40-bit hashes of word pairs. Pairs that share one are counted together, which lets more of them pass."""
-    return (first >> np.uint64(17) ^ second) & np.uint64((1 << 40) - 1)
+def sequence_counts(texts: DataFrame, lengths: range, words_kept: SeenFilter,
+                    pairs_kept: SeenFilter | None = None) -> DataFrame:
+    """``path, total`` for the word sequences of these lengths, as arrays of word ids.
 
-
-def pair_counts(texts: DataFrame, words_kept: SeenFilter) -> DataFrame:
-    """``hash, total`` for pairs of kept words that follow each other."""
-    shared = texts.sparkSession.sparkContext.broadcast(words_kept.bits)
-
-    def run(batches):
-        for row in id_rows(batches, SeenFilter(shared.value)):
-            linked = (row[:-1] != 0) & (row[1:] != 0)
-            found, total = np.unique(pair_hashes(row[:-1][linked], row[1:][linked]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(total.astype(np.int64))],
-                                             ["hash", "total"])
-
-    return texts.mapInArrow(run, "hash bigint, total bigint").groupBy("hash").agg(F.sum("total").alias("total"))
-
-
-def sequence_counts(texts: DataFrame, longest: int, words_kept: SeenFilter, pairs_kept: SeenFilter) -> DataFrame:
-    """``path, total`` for sequences of 2 to ``longest`` kept words in kept pairs, as arrays of word ids.
-
-    Each slice of texts builds one automaton, and the weights of equal paths add up.
+    Only sequences of kept words, and of kept pairs if given, are counted. Each
+    slice of texts builds one automaton, and the weights of equal paths add up.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((words_kept.bits, pairs_kept.bits))
+    shared = texts.sparkSession.sparkContext.broadcast((words_kept.bits, None if pairs_kept is None else pairs_kept.bits))
+    longest = lengths.stop - 1
 
     def run(batches):
-        words_kept, pairs_kept = map(SeenFilter, shared.value)
+        words_kept, pairs_kept = (None if bits is None else SeenFilter(bits) for bits in shared.value)
         for row in id_rows(batches, words_kept):
             row = np.r_[row, np.zeros(longest, np.uint64)]
             linked = (row[:-1] != 0) & (row[1:] != 0)
-            linked[linked] = pairs_kept.passes(pair_hashes(row[:-1][linked], row[1:][linked]))
-            starts = np.flatnonzero(linked)
+            if pairs_kept is not None:
+                linked[linked] = pairs_kept.passes(row[:-1][linked] >> np.uint64(17) ^ row[1:][linked])
+            # A sequence starts where enough links follow each other, and ends at the first gap.
+            starts = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(linked, lengths.start - 1).all(axis=1))
             if not len(starts):
                 continue
-            # A sequence starts at each kept pair and ends at the first gap.
             found = row[starts[:, None] + np.arange(longest)]
-            for column in range(2, longest):
+            for column in range(lengths.start, longest):
                 found[:, column] *= (found[:, column - 1] != 0) & linked[starts + column - 1]
             automaton = CountAutomaton(found)
-            for length in range(2, longest + 1):
+            for length in lengths:
                 path, total = automaton.paths(length)
                 if len(path):
                     offsets = pa.array(np.arange(0, path.size + 1, length), pa.int32())
@@ -196,7 +181,7 @@ def frequent_sequences(texts: DataFrame, longest: int, min_count: int) -> tuple[
     """``lang, word, id, total`` of the words and ``path, total`` of the sequences that occur ``min_count`` times.
 
     A sequence is at most as frequent as its parts. So words are counted first,
-    then hashes of pairs of frequent words, then all runs of frequent pairs. The first
+    then pairs of frequent words, then longer runs of frequent pairs. The first
     table also has each language's number of words, under an empty word.
     """
     one = written(word_counts(texts).where((F.col("word") == "") | (F.col("total") >= min_count))
@@ -204,9 +189,14 @@ def frequent_sequences(texts: DataFrame, longest: int, min_count: int) -> tuple[
                   "word-counts")
     words_kept = seen_filter(one.where("word <> ''").select(F.col("id").alias("hash")))
     enough = F.col("total") >= min_count
-    pairs_kept = seen_filter(pair_counts(texts, words_kept).where(enough))
-    runs = written(sequence_counts(texts, longest, words_kept, pairs_kept).where(enough), "run-counts")
-    return one, one.where("word <> ''").select(F.array("id").alias("path"), "total").union(runs)
+    pairs = written(sequence_counts(texts, range(2, 3), words_kept).where(enough), "pair-counts")
+    paths = one.where("word <> ''").select(F.array("id").alias("path"), "total").union(pairs)
+    if longest > 2:
+        pairs_kept = seen_filter(pairs.select(
+            F.shiftrightunsigned(F.col("path")[0], 17).bitwiseXOR(F.col("path")[1]).alias("hash")))
+        paths = paths.union(written(
+            sequence_counts(texts, range(3, longest + 1), words_kept, pairs_kept).where(enough), "run-counts"))
+    return one, paths
 
 
 def collocations(df: DataFrame, top: int = 2000, min_count: int = MIN_COUNT, longest: int = LONGEST,
