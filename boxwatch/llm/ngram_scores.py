@@ -16,25 +16,39 @@ from boxwatch.session import ship_package
 BACKOFF = 0.4
 START = 0
 CACHED_WORDS = 500_000
-GRAMS = "gram bigint, total bigint, texts array<bigint>, times array<int>"
+SLICE = 8_000_000
+# Words per group of the count table, which bounds its memory, and per task.
+BUCKET_WORDS, TASK_WORDS = 4_000_000, 64_000_000
+MIX = np.uint64(0x9E3779B97F4A7C15)
+GRAMS = "bucket int, grams binary, totals binary, sizes binary, owners binary, times binary, texts array<bigint>"
 
 
-def exploded_grams(df: DataFrame) -> DataFrame:
-    """Words and word pairs of ``df (row, text)``: their total and, by row, how often their log counts.
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which the shuffle's compression shrinks well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
-    Words are 32-bit hashes; a pair is its first word's hash above its second's.
-    A text's log score adds the log total of each pair and takes off that of the
-    pair's first word, so words mostly have negative ``times``. The first word's
-    own log total is added. ``START`` stands once in each text that has words.
-    Each slice of texts lists a gram once, so a frequent gram stays few rows.
+
+def _values(planes: bytes, dtype) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).reshape(-1)
+
+
+def exploded_grams(df: DataFrame, buckets: int) -> DataFrame:
+    """Words and word pairs of ``df (row, text)`` in packed lists, one per slice of texts and range of hashes.
+
+    A list holds each n-gram once, with its ``totals`` in the slice and, for each
+    text that has it, how often its log count enters the text's score. A pair adds
+    its own log total and takes off that of its first word, so words mostly have
+    negative ``times``. The first word's own log total is added. ``START`` stands
+    once in each text that has words.
     """
     ship_package(df.sparkSession)
+    width = -(-2**64 // buckets)
 
     def run(batches):
         known: dict[bytes, int] = {}
         for batch in batches:
             rows = batch.column("row").to_numpy()
-            for start, part in slices(batch.column("text").to_pylist(), 4_000_000):
+            for start, part in slices(batch.column("text").to_pylist(), SLICE):
                 if len(known) > CACHED_WORDS:
                     known.clear()
                 grams, owners, signs = [], [], []
@@ -49,40 +63,62 @@ def exploded_grams(df: DataFrame) -> DataFrame:
                     sign[1:len(ids) + 1] = -1
                     sign[1] += 1
                     sign[len(ids)] += 1
-                    grams.append(np.r_[np.uint64(START), ids, ids[:-1] << np.uint64(32) | ids[1:]])
+                    grams.append(np.r_[np.uint64(START), ids, ids[:-1] << np.uint64(32) | ids[1:]] * MIX)
                     owners.append(np.full(len(sign), i, np.int32))
                     signs.append(sign)
-                if not grams:
-                    continue
-                gram, owner, sign = np.concatenate(grams).view(np.int64), np.concatenate(owners), np.concatenate(signs)
-                order = np.argsort(gram, kind="stable")  # owners ascend already
-                gram, owner, sign = gram[order], owner[order], sign[order]
-                new = np.r_[True, gram[1:] != gram[:-1]]
-                lists = np.flatnonzero(new)
-                first = np.flatnonzero(new | np.r_[True, owner[1:] != owner[:-1]])
-                times = np.add.reduceat(sign, first)
-                first, times = first[times != 0], times[times != 0]
-                offsets = pa.array(np.r_[np.searchsorted(first, lists), len(first)], pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram[lists]), pa.array(np.diff(np.r_[lists, len(gram)])),
-                     pa.ListArray.from_arrays(offsets, pa.array(rows[owner[first]])),
-                     pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32()))],
-                    ["gram", "total", "texts", "times"])
+                if grams:
+                    yield _packed(np.concatenate(grams), np.concatenate(owners), np.concatenate(signs), rows, width)
 
     return df.select("row", F.col("text").cast("binary").alias("text")).mapInArrow(run, GRAMS)
 
 
-def gram_weights(grams: DataFrame) -> DataFrame:
-    """``gram, weight``: the log of a gram's total, and for ``START`` what is the same in every text.
-
-    Grams seen once are left out, as their log is 0.
-    """
-    is_word = F.shiftrightunsigned("gram", 32) == 0
-    counts = written(grams.groupBy("gram").agg(F.sum("total").alias("total"))
-                     .where(is_word | (F.col("total") > 1)), "gram-counts")
-    total = counts.where(is_word & (F.col("gram") != START)).agg(F.sum("total")).first()[0] or 1
-    weight = F.when(F.col("gram") == START, math.log(BACKOFF / total)).otherwise(F.log("total"))
-    return counts.select("gram", weight.alias("weight")).where("weight != 0")
+def _packed(gram: np.ndarray, owner: np.ndarray, sign: np.ndarray, rows: np.ndarray, width: int) -> pa.RecordBatch:
+    order = np.argsort(gram, kind="stable")  # owners ascend already
+    gram, owner, sign = gram[order], owner[order], sign[order]
+    new = np.r_[True, gram[1:] != gram[:-1]]
+    lists = np.flatnonzero(new)
+    first = np.flatnonzero(new | np.r_[True, owner[1:] != owner[:-1]])
+    times = np.add.reduceat(sign, first)
+    first, times = first[times != 0], times[times != 0]
+    ends = np.searchsorted(first, np.r_[lists, len(gram)])
+    totals, gram, owner = np.diff(np.r_[lists, len(gram)]).astype(np.int32), gram[lists], owner[first]
+    bucket = gram // np.uint64(width) if width < 2**64 else np.zeros(len(gram), np.uint64)
+    cuts = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(gram)]
+    out = []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        present, place = np.unique(owner[ends[a]:ends[b]], return_inverse=True)
+        out.append((int(bucket[a]), _planes(np.diff(gram[a:b], prepend=np.uint64(0))), _planes(totals[a:b]),
+                    _planes(np.diff(ends[a:b + 1]).astype(np.int32)), _planes(place.astype(np.int32)),
+                    _planes(times[ends[a]:ends[b]].astype(np.int32)), rows[present]))
+    names = [c.split()[0] for c in GRAMS.split(", ")]
+    types = [pa.int32(), *[pa.binary()] * 5, pa.list_(pa.int64())]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+
+
+def _weighed(lists: pa.Table) -> pa.Table:
+    """Each text's sum of log totals over one range of n-grams, and how often ``START`` stands in it."""
+    lists = lists.to_pylist()
+    grams = [np.cumsum(_values(r["grams"], np.uint64), dtype=np.uint64) for r in lists]
+    ends = np.cumsum([0, *map(len, grams)])
+    gram = np.concatenate(grams)
+    del grams
+    order = np.argsort(gram, kind="stable")
+    gram = gram[order]
+    first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
+    totals = np.concatenate([_values(r["totals"], np.int32) for r in lists]).astype(np.int64)[order]
+    weight = np.empty(len(gram))
+    weight[order] = np.repeat(np.where(gram[first] == START, 0.0, np.log(np.add.reduceat(totals, first))),
+                              np.diff(np.r_[first, len(gram)]))
+    texts, scores, copies = [], [], []
+    for r, a, b in zip(lists, ends[:-1], ends[1:]):
+        sizes, place, times = (_values(r[c], np.int32) for c in ("sizes", "owners", "times"))
+        n = len(r["texts"])
+        texts.append(np.array(r["texts"], np.int64))
+        scores.append(np.bincount(place, np.repeat(weight[a:b], sizes) * times, n))
+        starts = sizes[0] if n and _values(r["grams"], np.uint64)[0] == START else 0
+        copies.append(np.bincount(place[:starts], minlength=n))
+    return pa.table({"row": np.concatenate(texts), "score": np.concatenate(scores).astype(float),
+                     "copies": np.concatenate(copies).astype(np.int64)})
 
 
 def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -94,13 +130,13 @@ def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """
     rows = df.select(F.col(key).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
         "row", F.xxhash64("_id", "text"))
-    grams = exploded_grams(rows)
-    sums = (grams.join(gram_weights(grams), "gram")
-            .select("gram", "weight", F.explode(F.arrays_zip("texts", "times")).alias("t"))
-            .groupBy(F.col("t.texts").alias("row"))
-            .agg(F.sum(F.col("weight") * F.col("t.times")).alias("score"),
-                 F.sum(F.when(F.col("gram") == START, 1)).alias("copies")))
     count = F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")).cast("bigint")
-    mean = F.col("score") / (F.col("copies") * F.col("n_words"))
-    return (rows.select("_id", "row", count.alias("n_words")).join(sums, "row", "left")
-            .select(F.col("_id").alias(key), "n_words", mean.alias("log_score")))
+    counted = written(rows.select("_id", "row", count.alias("n_words")), "word-counts")
+    total = counted.agg(F.sum("n_words")).first()[0] or 1
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_WORDS))
+    buckets = max(tasks, -(-total // BUCKET_WORDS))
+    sums = (exploded_grams(rows, buckets).repartition(tasks, "bucket")
+            .groupBy("bucket").applyInArrow(_weighed, "row bigint, score double, copies bigint")
+            .groupBy("row").agg(F.sum("score").alias("score"), F.sum("copies").alias("copies")))
+    mean = (F.col("score") / F.col("copies") + math.log(BACKOFF / total)) / F.col("n_words")
+    return counted.join(sums, "row", "left").select(F.col("_id").alias(key), "n_words", mean.alias("log_score"))
