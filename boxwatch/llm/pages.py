@@ -27,6 +27,8 @@ ASIDE_TAGS = set("head nav header footer aside button select dialog menu".split(
 ASIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo related "
                   "share sharing sidebar social sponsor sponsored subscribe widget".split())
+# "with-sidebar" or "no-comments" tell of a layout, not of what the container holds; "entry-header" holds a headline.
+LAYOUT = re.compile(r"(^|[-_])(with|without|no|has|hide|show)[-_]|(article|entry|post|story)[-_]header")
 NEARLY_ALL = 0.9
 
 
@@ -85,10 +87,11 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
             stack.pop()
         _, path, aside, within = stack[-1]
         names = _names(found[4])
-        aside = aside or tag in ASIDE_TAGS
+        # An article's own header holds its headline.
+        aside = aside or tag in ASIDE_TAGS and not (tag == "header" and any(s[0] == "article" for s in stack))
         if tag in ("article", "main") and not aside:
             mains.append(within)
-        elif tag == "form" or names & ASIDE_NAMES and tag not in ("html", "body", "article", "main"):
+        elif tag == "form" or _is_aside(names) and tag not in ("html", "body", "article", "main", "header"):
             wrappers += 1
             within = (*within, wrappers)
         if tag not in BLOCKS and not re.search(r"/(article|main)\b", path):
@@ -117,6 +120,12 @@ def _names(attributes: str) -> set[str]:
             for n in v.lower().split()} - {""}
 
 
+def _is_aside(names: set[str]) -> bool:
+    """Whether a container's names, or the parts of one, are those of adverts, menus, notices and the like."""
+    return any(n in ASIDE_NAMES or not LAYOUT.search(n) and not ASIDE_NAMES.isdisjoint(re.split("[-_]+", n))
+               for n in names)
+
+
 def best_container(found: list[tuple[str, str, int]]) -> str | None:
     """The lowest path that holds nearly all text outside links; of ``article`` and ``main`` if they have most of it."""
     sizes = [(path, max(0, len(text) - 2 * linked)) for path, text, linked in found]

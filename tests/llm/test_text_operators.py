@@ -207,6 +207,16 @@ def test_page_text_in_several_containers():
     assert body.strip() in pages.main_text(other, "/body/div.teaser")
 
 
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_page_text_keeps_the_headline_and_leaves_named_parts_out(outer):
+    body = "body " * 70
+    head = "<header><h1>Headline</h1></header>" if outer == "article" else '<div class="entry-header"><h1>Headline</h1></div>'
+    parts = "".join(f'<div class="{name}"><p>no {name}</p></div>' for name in
+                    ("site-footer", "cookie-banner", "ad-slot", "comment-list", "social_links"))
+    page = f"<body><header>Site</header><{outer}>{head}<p>{body}</p>{parts}</{outer}>{parts}</body>"
+    assert pages.main_text(page, None) == f"Headline {body.strip()}"
+
+
 def test_quality_on_held_out_texts(spark, empty):
     """Made-up texts: bad ones hold words that no good one has."""
     rng = random.Random(1)
