@@ -67,14 +67,11 @@ def with_stored_factor(rows: DataFrame, calibrations: DataFrame, ts: str,
                        rules: CalibrationRules = CalibrationRules()) -> DataFrame:
     """Adds ``stored_factor``, in force for the row's device at ``ts``.
 
-    An as-of lookup: rows and calibrations are merged in each device's time
-    order, and a row takes the last calibration before or at its own instant.
+    A row takes the last calibration before or at its own instant.
     """
-    history = calibration_history(calibrations).withColumn("_kind", F.lit(0))
-    asked = rows.select("device_id", F.col(ts).alias("ts"), F.lit(1).alias("_kind"), F.struct(*rows.columns).alias("_row"))
-    merged = S.chunked(asked.unionByName(history, allowMissingColumns=True))
-    found = S.with_last_value(merged, F.col("_cal"), "_in_force", order=("ts", "_kind"))
-    return found.filter("_kind = 1").select("_row.*", signed_factor(F.col("_in_force"), rules).alias("stored_factor"))
+    history = calibration_history(calibrations).withColumnRenamed("_cal", "value")
+    return (S.as_of(rows, ts, history, "_in_force")
+            .select(*rows.columns, signed_factor(F.col("_in_force"), rules).alias("stored_factor")))
 
 
 def calibration_drift(adc: DataFrame, calibrations: DataFrame,
@@ -87,6 +84,24 @@ def calibration_drift(adc: DataFrame, calibrations: DataFrame,
                     (F.col("known_mass_g") * drift).alias("error_g")))
 
 
+def weight_corrections(visits: DataFrame, adc: DataFrame, calibrations: DataFrame,
+                       rules: CalibrationRules = CalibrationRules()) -> DataFrame:
+    """``visits`` with their weights corrected for scales whose stored factor was off, and the ``correction`` used.
+
+    A weight was counts over the stored factor, so it is multiplied by that
+    factor over the one last measured before the visit. Without a usable
+    measurement the correction is 1.
+    """
+    measured = (measured_factors(adc, rules).groupBy("device_id", F.col("first_ts").alias("ts"))
+                .agg(F.max_by("factor", "first_seq").alias("value")))
+    rows = S.as_of(with_stored_factor(visits, calibrations, "timestamp", rules), "timestamp", measured, "_measured")
+    ratio = F.try_divide("stored_factor", "_measured")
+    usable = (ratio > 0) & (ratio < float("inf"))
+    corrected = rows.withColumn("correction", F.when(usable, ratio).otherwise(F.lit(1.0)))
+    return corrected.select(*[(F.col(c) * F.col("correction")).alias(c) if c in ("cat_weight_g", "excrement_g") else c
+                              for c in visits.columns if c != "correction"], "correction")
+
+
 def calibrate_weights(adc: DataFrame, calibrations: DataFrame,
                       rules: CalibrationRules = CalibrationRules()) -> DataFrame:
     """Counts to grams with the zero of the latest empty phase and the factor in force.

@@ -341,3 +341,16 @@ def evaluate_classifier(predictions: DataFrame, rules: DatasetRules = DatasetRul
             .select("label", "predicted", "count", "label_total",
                     (F.col("_hit") / F.col("label_total")).alias("recall"), overall.cast("double").alias("accuracy"),
                     (overall > rules.pass_accuracy).alias("passed")))
+
+
+def duplicate_photos(files: DataFrame) -> DataFrame:
+    """Contents that several of ``files (path, length, sha256)`` share, with their paths and labels.
+
+    Copies filed under more than one label are a ``conflict``: a classifier would
+    learn from one of them that a photo shows another animal.
+    """
+    label = F.when(F.col("path").startswith("dataset/") & (F.size(F.split("path", "/")) >= 3), F.split("path", "/")[1])
+    return (files.groupBy("sha256", "length")
+            .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("path")).alias("paths"),
+                 F.array_sort(F.collect_set(label)).alias("labels"))
+            .where("copies > 1").select("sha256", "length", "copies", "paths", "labels", (F.size("labels") > 1).alias("conflict")))

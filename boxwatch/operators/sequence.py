@@ -135,6 +135,22 @@ def with_last_value(df: DataFrame, value: Column, out: str, key: str = "device_i
             .drop("_lv", "_pl"))
 
 
+def as_of(rows: DataFrame, at: str, history: DataFrame, out: str, key: str = "device_id",
+          reverse: bool = False) -> DataFrame:
+    """``rows`` with ``out``: the ``value`` of ``history (key, ts, value)`` that is the latest at or before ``at``.
+
+    With ``reverse`` it is the first one at or after ``at``. Rows without any get
+    null. ``history`` has one row per key and instant. Both are merged in time
+    order, so no row meets more than one candidate.
+    """
+    asked = rows.select(key, F.col(at).alias("ts"), F.lit(0 if reverse else 1).alias("_kind"),
+                        F.struct(*rows.columns).alias("_row"))
+    known = history.select(key, "ts", F.lit(1 if reverse else 0).alias("_kind"), "value")
+    merged = chunked(asked.unionByName(known, allowMissingColumns=True), key)
+    found = with_last_value(merged, F.col("value"), "_found", key, ("ts", "_kind"), reverse)
+    return found.filter(F.col("_row").isNotNull()).select("_row.*", F.col("_found").alias(out))
+
+
 def with_index(df: DataFrame, key: str = "device_id", order: tuple = ("ts", "seq"),
                out: str = "_idx") -> DataFrame:
     """Add ``out``: the 0-based position of each row in its key's order."""

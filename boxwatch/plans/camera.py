@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxwatch.operators import identity
+from boxwatch.operators import identity, photos
+from boxwatch.plans.detection import detect_episodes
 from boxwatch.sources.tables import read_table
 
 TOP_CLASS_SQL = """
@@ -23,6 +24,19 @@ SELECT t.device_id, t.seq, t.ts, t.top_label, t.top_value, coalesce(n.eid, 0) AS
 FROM t LEFT JOIN n ON n.device_id = t.device_id AND n.name = t.top_label"""
 
 
+def sort_card_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """The photos on the cameras' memory cards, labelled by the animal on the scale."""
+    return photos.sort_card_photos(read_table(spark, folder, "card_photos"), detect_episodes(spark, folder),
+                                   read_table(spark, folder, "device_registry"),
+                                   read_table(spark, folder, "household_roster"))
+
+
+def camera_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the camera did not name the animal, as counts and shares of each device's visits."""
+    return photos.camera_misses(detect_episodes(spark, folder), read_table(spark, folder, "cam_packets"),
+                                read_table(spark, folder, "motion_polls"))
+
+
 def top_class(spark: SparkSession, folder: str) -> DataFrame:
     """Each frame's top classifier label mapped to a roster entity of its device's site."""
     return identity.top_class(read_table(spark, folder, "frame_scores"), read_table(spark, folder, "device_registry"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from boxwatch.operators import dataset as D
 from boxwatch.session import run_folder
+from boxwatch.sources.images import list_files, with_digest
 from boxwatch.sources.tables import read_table
 
 IMAGE_CATALOG_SQL = r"""
@@ -116,6 +117,16 @@ def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return D.evaluate_classifier(train_classifier(spark, folder))
 
 
+def duplicate_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Photo files under the folder ``root`` that are stored more than once, and those with conflicting labels.
+
+    Only files whose length another one has are read.
+    """
+    photos = list_files(spark, root).where(D.is_image_name(F.col("path")) & (F.col("length") > 0))
+    shared = photos.groupBy("length").count().where("count > 1").select("length")
+    return D.duplicate_photos(with_digest(photos.join(shared, "length", "left_semi"), root))
+
+
 def run_training(files: DataFrame, path: str) -> None:
     """Train the classifier on the labelled set's train images and save it at ``path``."""
     images = D.decoded_images(files).persist()

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwatch.config import ReportWindow
+from boxwatch.operators.calibration import weight_corrections
 from boxwatch.operators.identity import reidentify
 from boxwatch.operators.visits import VISIT_COLUMNS, refine_roster, window_rows
+from boxwatch.plans.calibration import CALIBRATION_FACTOR_SQL
 from boxwatch.plans.reports import REFINE_ROSTER_SQL
 from boxwatch.session import run_folder
 from boxwatch.sources.sinks import read_snapshot, replace_partitions, write_snapshot
@@ -48,6 +50,23 @@ SELECT timestamp, site_id, device_id, cat_id AS old_cat_id,
 FROM m"""
 
 
+RESTATE_WEIGHTS_SQL = f"""
+WITH f AS ({CALIBRATION_FACTOR_SQL}),
+  m AS (SELECT f.*, (SELECT min(ts) FROM adc_counts a WHERE a.device_id = f.device_id AND a.seq = f.first_seq) AS ts
+        FROM f),
+  v AS (SELECT DISTINCT * FROM visit_records),
+  c AS (SELECT v.*, (SELECT {{'factor': c.factor, 'reverse': c.reverse}} FROM load_calibrations c
+                     WHERE c.device_id = v.device_id AND c.valid_from <= v.timestamp
+                     ORDER BY c.valid_from DESC, c.factor DESC NULLS LAST, c.reverse DESC LIMIT 1) AS cal,
+               (SELECT m.factor FROM m WHERE m.device_id = v.device_id AND m.ts <= v.timestamp
+                ORDER BY m.ts DESC, m.first_seq DESC LIMIT 1) AS measured FROM v),
+  q AS (SELECT *, CASE WHEN cal.factor IS NULL OR isnan(cal.factor) OR cal.factor = 0 THEN 696.0 ELSE cal.factor END
+                  * CASE WHEN cal.reverse THEN -1 ELSE 1 END / nullif(measured, 0) AS ratio FROM c),
+  k AS (SELECT *, CASE WHEN ratio > 0 AND isfinite(ratio) THEN ratio ELSE 1 END AS correction FROM q)
+SELECT * EXCLUDE (cal, measured, ratio)
+       REPLACE (cat_weight_g * correction AS cat_weight_g, excrement_g * correction AS excrement_g) FROM k"""
+
+
 def compacted(visits: DataFrame) -> DataFrame:
     """Every distinct stored row once, with its UTC ``date``."""
     return visits.select(*VISIT_COLUMNS).distinct().withColumn("date", F.to_date("timestamp"))
@@ -108,3 +127,29 @@ def reidentify_visits(spark: SparkSession, folder: str) -> DataFrame:
     run_reidentification(spark, store, spark.read.parquet(refined), roster)
     columns = [c for c in VISIT_COLUMNS if c not in ("timestamp", "site_id", "device_id")]
     return spark.read.parquet(store).select("timestamp", "site_id", "device_id", "old_cat_id", *columns)
+
+
+def run_restatement(spark: SparkSession, store: str, adc: DataFrame, calibrations: DataFrame) -> list:
+    """Correct the weights in the store partitioned by ``date``; returns the dates that changed.
+
+    Rows whose ``correction`` is null are still as measured. Only they are
+    corrected, so a second run changes nothing, and only their dates are written
+    again, from a copy made beside the store.
+    """
+    rows = spark.read.parquet(store)
+    dates = [r.date for r in rows.where("correction IS NULL").select("date").distinct().collect()]
+    if dates:
+        rows, staged = rows.where(F.col("date").isin(dates)), run_folder(spark, "restated")
+        corrected = weight_corrections(rows.where("correction IS NULL"), adc, calibrations)
+        corrected.unionByName(rows.where("correction IS NOT NULL")).write.parquet(staged)
+        replace_partitions(spark.read.parquet(staged), store, ["date"])
+    return sorted(dates)
+
+
+def restate_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The visit store with weights and deposits corrected for scales whose stored calibration factor was off."""
+    store = os.path.join(run_folder(spark, "restate_weights"), "visits")
+    visits = compacted(read_table(spark, folder, "visit_records"))
+    replace_partitions(visits.withColumn("correction", F.lit(None).cast("double")), store, ["date"])
+    run_restatement(spark, store, read_table(spark, folder, "adc_counts"), read_table(spark, folder, "load_calibrations"))
+    return spark.read.parquet(store).select(*VISIT_COLUMNS, "correction")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
@@ -63,3 +64,51 @@ def read_images(files: DataFrame) -> DataFrame:
     rgb = F.pandas_udf(_rgb, T.ArrayType(T.IntegerType()))
     return source.select(F.regexp_extract("image.origin", "[^/]*$", 0).alias("digest"), "image.width", "image.height",
                          rgb("image.data", "image.nChannels").alias("pixels"))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path, length`` of every file under ``root``, hidden ones included, with paths relative to it.
+
+    Spark's own listing leaves out names that begin with a dot or an underscore.
+    Here the folders of one level are listed in parallel, then those they hold.
+    """
+    ship_package(spark)
+    uri, out = re.sub("^file:/+", "/", root.rstrip("/")), run_folder(spark, "file-list")
+
+    def entries(batches):
+        store, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = store.get_file_info(fs.FileSelector(f"{base}/{folder}" if folder else base))
+                yield pa.RecordBatch.from_pydict(
+                    {"path": [f"{folder}/{f.base_name}" if folder else f.base_name for f in found],
+                     "length": [f.size if f.is_file else None for f in found]},
+                    pa.schema([("path", pa.string()), ("length", pa.int64())]))
+
+    level, depth = spark.createDataFrame([("",)], "path string"), 0
+    while not level.isEmpty():
+        listed = f"{out}/depth={depth}"
+        level.repartition(spark.sparkContext.defaultParallelism).mapInArrow(entries, "path string, length bigint").write.parquet(listed)
+        level, depth = spark.read.parquet(listed).where("length IS NULL").select("path"), depth + 1
+    return spark.read.parquet(out).where("length IS NOT NULL").select("path", "length")
+
+
+def with_digest(files: DataFrame, root: str) -> DataFrame:
+    """``files`` with ``sha256``, the digest of each file's content, read in pieces so that no file is held whole."""
+    ship_package(files.sparkSession)
+    uri = re.sub("^file:/+", "/", root.rstrip("/"))
+
+    def digest(batches):
+        store, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            found = []
+            for path in batch.column("path").to_pylist():
+                sha = hashlib.sha256()
+                with store.open_input_stream(f"{base}/{path}") as stream:
+                    while piece := stream.read(1 << 20):
+                        sha.update(piece)
+                found.append(sha.hexdigest())
+            yield batch.append_column("sha256", pa.array(found, pa.string()))
+
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism * 4, "path")
+    return spread.mapInArrow(digest, files.schema.add("sha256", "string"))
