@@ -16,22 +16,30 @@ from boxwatch.session import ship_package
 BACKOFF = 0.4
 START = 0
 CACHED_WORDS = 500_000
-SLICE = 8_000_000
+SLICE = 4_000_000
 # Words per group of the count table, which bounds its memory, and per task.
 BUCKET_WORDS, TASK_WORDS = 4_000_000, 64_000_000
+HELD_TEXTS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 GRAMS = "bucket int, grams binary, totals binary, sizes binary, owners binary, times binary, texts array<bigint>"
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which the shuffle's compression shrinks well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """All first bytes, then all second bytes and so on, compressed, behind their size."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _values(planes: bytes, dtype) -> np.ndarray:
+def _values(packed: bytes, dtype) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).reshape(-1)
 
 
+def _zigzag(values: np.ndarray) -> np.ndarray:
+    """0, -1, 1, -2, ... as 0, 1, 2, 3, ..., so that small numbers of either sign have one byte that matters."""
+    return values << 1 ^ values >> 31
+
+
 def exploded_grams(df: DataFrame, buckets: int) -> DataFrame:
     """Words and word pairs of ``df (row, text)`` in packed lists, one per slice of texts and range of hashes.
 
@@ -89,14 +97,14 @@ def _packed(gram: np.ndarray, owner: np.ndarray, sign: np.ndarray, rows: np.ndar
         present, place = np.unique(owner[ends[a]:ends[b]], return_inverse=True)
         out.append((int(bucket[a]), _planes(np.diff(gram[a:b], prepend=np.uint64(0))), _planes(totals[a:b]),
                     _planes(np.diff(ends[a:b + 1]).astype(np.int32)), _planes(place.astype(np.int32)),
-                    _planes(times[ends[a]:ends[b]].astype(np.int32)), rows[present]))
+                    _planes(_zigzag(times[ends[a]:ends[b]].astype(np.int32))), rows[present]))
     names = [c.split()[0] for c in GRAMS.split(", ")]
     types = [pa.int32(), *[pa.binary()] * 5, pa.list_(pa.int64())]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
 def _weighed(lists: pa.Table) -> pa.Table:
-    """Each text's sum of log totals over one range of n-grams, and how often ``START`` stands in it."""
+    """For each list of one range of n-grams, its texts' sums of log totals and how often ``START`` stands in them."""
     lists = lists.to_pylist()
     grams = [np.cumsum(_values(r["grams"], np.uint64), dtype=np.uint64) for r in lists]
     ends = np.cumsum([0, *map(len, grams)])
@@ -109,16 +117,33 @@ def _weighed(lists: pa.Table) -> pa.Table:
     weight = np.empty(len(gram))
     weight[order] = np.repeat(np.where(gram[first] == START, 0.0, np.log(np.add.reduceat(totals, first))),
                               np.diff(np.r_[first, len(gram)]))
-    texts, scores, copies = [], [], []
+    out = []
     for r, a, b in zip(lists, ends[:-1], ends[1:]):
         sizes, place, times = (_values(r[c], np.int32) for c in ("sizes", "owners", "times"))
-        n = len(r["texts"])
-        texts.append(np.array(r["texts"], np.int64))
-        scores.append(np.bincount(place, np.repeat(weight[a:b], sizes) * times, n))
-        starts = sizes[0] if n and _values(r["grams"], np.uint64)[0] == START else 0
-        copies.append(np.bincount(place[:starts], minlength=n))
-    return pa.table({"row": np.concatenate(texts), "score": np.concatenate(scores).astype(float),
-                     "copies": np.concatenate(copies).astype(np.int64)})
+        times, n = times >> 1 ^ -(times & 1), len(r["texts"])
+        starts = sizes[0] if gram[0] == START and _values(r["grams"], np.uint64)[0] == START else 0
+        out.append((r["texts"], np.bincount(place, np.repeat(weight[a:b], sizes) * times, n),
+                    np.bincount(place[:starts], minlength=n)))
+    types = (pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.int64()))
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], ["rows", "scores", "copies"])
+
+
+def _added(batches):
+    """The sums of each text over all ranges of a task; a task holds those of about ``HELD_TEXTS`` texts at once."""
+    held = [np.empty(0, np.int64), np.empty(0), np.empty(0)]
+    for batch in batches:
+        parts = [column.flatten().to_numpy(zero_copy_only=False) for column in batch.columns]
+        row, place = np.unique(np.r_[held[0], parts[0]], return_inverse=True)
+        held = [row, *(np.bincount(place, np.r_[h, p], len(row)) for h, p in zip(held[1:], parts[1:]))]
+        if len(row) > HELD_TEXTS:
+            yield _sums(held)
+            held = [h[:0] for h in held]
+    yield _sums(held)
+
+
+def _sums(held: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1]), pa.array(held[2].astype(np.int64))],
+                                      ["row", "score", "copies"])
 
 
 def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,7 +161,8 @@ def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_WORDS))
     buckets = max(tasks, -(-total // BUCKET_WORDS))
     sums = (exploded_grams(rows, buckets).repartition(tasks, "bucket")
-            .groupBy("bucket").applyInArrow(_weighed, "row bigint, score double, copies bigint")
+            .groupBy("bucket").applyInArrow(_weighed, "rows array<bigint>, scores array<double>, copies array<bigint>")
+            .mapInArrow(_added, "row bigint, score double, copies bigint")
             .groupBy("row").agg(F.sum("score").alias("score"), F.sum("copies").alias("copies")))
     mean = (F.col("score") / F.col("copies") + math.log(BACKOFF / total)) / F.col("n_words")
     return counted.join(sums, "row", "left").select(F.col("_id").alias(key), "n_words", mean.alias("log_score"))
