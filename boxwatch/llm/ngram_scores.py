@@ -15,7 +15,7 @@ from boxwatch.session import ship_package
 
 BACKOFF = 0.4
 START = 0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 SLICE = 4_000_000
 # Words per group of the count table, which bounds its memory, and per task.
 BUCKET_WORDS, TASK_WORDS = 4_000_000, 64_000_000
@@ -75,7 +75,9 @@ def exploded_grams(df: DataFrame, buckets: int) -> DataFrame:
                     owners.append(np.full(len(sign), i, np.int32))
                     signs.append(sign)
                 if grams:
-                    yield _packed(np.concatenate(grams), np.concatenate(owners), np.concatenate(signs), rows, width)
+                    whole = [np.concatenate(column) for column in (grams, owners, signs)]
+                    del grams, owners, signs
+                    yield _packed(*whole, rows, width)
 
     return df.select("row", F.col("text").cast("binary").alias("text")).mapInArrow(run, GRAMS)
 
