@@ -65,6 +65,8 @@ class DetectorRules:
     cam_min_conf: float = 0.6
     weight_match_conf: float = 0.85
     default_tolerance_g: float = 300.0
+    long_visit_s: float = 600.0  # an animal in the box for longer raises an alert
+    silence_s: float = 60.0      # unless the scale was silent for longer than this
     # The firmware pushes the entering sample into the ring before saving the
     # baseline, which lifts it by ~215 g and clamps ordinary deposits to 0;
     # True leaves that sample out.
