@@ -162,8 +162,10 @@ def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     total = counted.agg(F.sum("n_words")).first()[0] or 1
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_WORDS))
     buckets = max(tasks, -(-total // BUCKET_WORDS))
-    sums = (exploded_grams(rows, buckets).repartition(tasks, "bucket")
+    # A task takes its ranges one after another, so it sorts one at a time and never spills the whole table to disk.
+    sums = (exploded_grams(rows, buckets).repartition(buckets, "bucket")
             .groupBy("bucket").applyInArrow(_weighed, "rows array<bigint>, scores array<double>, copies array<bigint>")
+            .coalesce(tasks)
             .mapInArrow(_added, "row bigint, score double, copies bigint")
             .groupBy("row").agg(F.sum("score").alias("score"), F.sum("copies").alias("copies")))
     mean = (F.col("score") / F.col("copies") + math.log(BACKOFF / total)) / F.col("n_words")

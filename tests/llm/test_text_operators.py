@@ -4,12 +4,14 @@ import collections
 import hashlib
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from boxwatch.llm import bpe, exact, graph, licences, mixing, ngram_scores, pages, quality, simhash, token_counts, topk
+from tests.test_plans import plan_of
 
 WORDS = "the a cat Sat on mat été naïve 12 345 it's <|endoftext|> 日本 !! x y".split(" ")
 SCHEMA = "doc_id bigint, text string, source string, digest string"
@@ -149,6 +151,16 @@ def test_ngram_scores(docs, empty):
     assert ngram_scores.score(empty).count() == 0
 
 
+def test_ngram_counts_are_sorted_one_range_at_a_time(docs, monkeypatch):
+    whole = {(r.doc_id, r.n_words, r.log_score and round(r.log_score, 9)) for r in ngram_scores.score(docs).collect()}
+    monkeypatch.setattr(ngram_scores, "BUCKET_WORDS", 200)
+    scored = ngram_scores.score(docs)
+    buckets = -(-sum(r.n_words for r in scored.collect()) // 200)
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(bucket#\d+, (\d+)\)", plan_of(scored))]
+    assert dealt and min(dealt) >= buckets > 8
+    assert {(r.doc_id, r.n_words, r.log_score and round(r.log_score, 9)) for r in scored.collect()} == whole
+
+
 def test_licence_notices(spark, empty):
     filler = "one two three four five six seven"
     texts = [f"{filler} {text} {filler}" for _, text in licences.NOTICES] + [filler, None, "", "under the MIT License"]
