@@ -8,8 +8,10 @@ everything after it (screening, augmentation, features) is column work.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, StandardScaler, StringIndexer
@@ -24,6 +26,8 @@ from boxwatch.session import ship_package
 from boxwatch.sources.images import PIXELS as DECODED
 from boxwatch.sources.images import is_plain_png, read_images
 
+# Pixel values that a Python task gathers before it hands the images on.
+HELD_VALUES = 1 << 22
 NUMBERED = r"^(img|photo)_([0-9]+)\.(jpg|png)$"
 
 
@@ -110,25 +114,41 @@ def split_dataset(files: DataFrame, rules: DatasetRules = DatasetRules()) -> Dat
     return exact_split(images.select("path", "label"), rules.train_fraction).select("path", "label", "split")
 
 
-def _decode_series(content: pd.Series) -> pd.DataFrame:
-    out = {"width": [], "height": [], "pixels": []}
-    for data in content:
-        img = decode_png(bytes(data) if data is not None else None)
-        if img is None:
-            out["width"].append(None)
-            out["height"].append(None)
-            out["pixels"].append(None)
-        else:
-            w, h, px = img
-            out["width"].append(w)
-            out["height"].append(h)
-            out["pixels"].append(px.reshape(-1).astype(np.int32))
-    return pd.DataFrame(out)
+def _with_columns(batch: pa.RecordBatch, found: list[tuple | None], names: list[str]) -> pa.RecordBatch:
+    """Rows of ``batch`` that have values in ``found``, with those values; the last of each is an array."""
+    kept = [i for i, values in enumerate(found) if values is not None]
+    *numbers, arrays = zip(*(found[i] for i in kept))
+    ends = pa.array(np.cumsum([0, *map(len, arrays)], dtype=np.int32))
+    columns = [*(pa.array(n, pa.int32()) for n in numbers), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(arrays)))]
+    return pa.RecordBatch.from_arrays([*batch.take(pa.array(kept)).columns, *columns], [*batch.schema.names, *names])
+
 
+def in_pieces(batches: Iterator[pa.RecordBatch], names: list[str], values: Callable) -> Iterator[pa.RecordBatch]:
+    """``batches`` with the columns ``names``, from ``values(batch)``: a tuple for each row, or None to drop it.
+
+    Rows are handed on as soon as their arrays hold ``HELD_VALUES`` values, so the
+    memory this takes depends neither on the number of images nor on their sizes.
+    """
+    for batch in batches:
+        start, found, held = 0, [], 0
+        for i, row in enumerate(values(batch), 1):
+            found.append(row)
+            held += len(row[-1]) if row else 0
+            if held and (held >= HELD_VALUES or i == batch.num_rows):
+                yield _with_columns(batch.slice(start, i - start), found, names)
+                start, found, held = i, [], 0
+
+
+def _per_image(images: DataFrame, added: T.StructType, values: Callable) -> DataFrame:
+    ship_package(images.sparkSession)
+    return images.mapInArrow(lambda batches: in_pieces(batches, added.names, values),
+                             T.StructType([*images.schema.fields, *added.fields]))
 
-def decode(content: Column) -> Column:
-    """``struct(width, height, pixels)`` of an image's bytes (RGB, row by row); null fields when undecodable."""
-    return F.pandas_udf(_decode_series, DECODED)(content)
+
+def _decode(batch: pa.RecordBatch):
+    for content in batch.column("content"):
+        image = decode_png(content.as_py())
+        yield image and (image[0], image[1], image[2].reshape(-1).astype(np.int32))
 
 
 def decoded(images: DataFrame) -> DataFrame:
@@ -136,11 +156,9 @@ def decoded(images: DataFrame) -> DataFrame:
 
     Ordinary PNGs are decoded where they are; JPEGs and all other contents go through Spark's image source.
     """
-    ship_package(images.sparkSession)
     plain = F.coalesce(is_plain_png(F.col("content")), F.lit(False))
     columns = [*images.columns, "width", "height", "pixels"]
-    native = (images.filter(plain).withColumn("_img", decode(F.col("content")))
-              .filter(F.col("_img.pixels").isNotNull()).select(*images.columns, "_img.*"))
+    native = _per_image(images.filter(plain), DECODED, _decode)
     others = images.filter(~plain)
     read = others.withColumn("digest", F.sha2("content", 256)).join(read_images(others), "digest")
     return native.select(columns).union(read.select(columns))
@@ -204,33 +222,41 @@ def augment_images(images: DataFrame, brighten: int = 30) -> DataFrame:
                     F.col("v.height").cast("int").alias("height"), F.col("v.pixels").cast("array<int>").alias("pixels")))
 
 
-def _resize_series(width: pd.Series, height: pd.Series, pixels: pd.Series, size: int) -> pd.Series:
-    out = []
-    for w, h, px in zip(width, height, pixels):
-        img = np.asarray(px, dtype=np.float32).reshape(int(h), int(w), 3)
-        scale = size / min(w, h)
-        new_w, new_h = max(size, round(w * scale)), max(size, round(h * scale))
-        left, top = (new_w - size) // 2, (new_h - size) // 2
-        cols = np.minimum(((np.arange(size) + left + 0.5) / scale).astype(int), w - 1)
-        rows = np.minimum(((np.arange(size) + top + 0.5) / scale).astype(int), h - 1)
-        out.append((img[rows][:, cols] / 255.0).reshape(-1))
-    return pd.Series(out)
+def _scaled(w: int, h: int, pixels: np.ndarray, size: int) -> np.ndarray:
+    """Pixels scaled so that the short side is ``size``, then centre-cropped square, as values in 0-1."""
+    img = pixels.astype(np.float32).reshape(h, w, 3)
+    scale = size / min(w, h)
+    new_w, new_h = max(size, round(w * scale)), max(size, round(h * scale))
+    left, top = (new_w - size) // 2, (new_h - size) // 2
+    cols = np.minimum(((np.arange(size) + left + 0.5) / scale).astype(int), w - 1)
+    rows = np.minimum(((np.arange(size) + top + 0.5) / scale).astype(int), h - 1)
+    return (img[rows][:, cols] / 255.0).reshape(-1)
+
+
+def scaled_values(batch: pa.RecordBatch, size: int):
+    for w, h, pixels in zip(*(batch.column(c) for c in ("width", "height", "pixels"))):
+        yield (_scaled(w.as_py(), h.as_py(), pixels.values.to_numpy(), size),)
+
+
+def _with_scaled(images: DataFrame, size: int, name: str) -> DataFrame:
+    """``images`` with the column ``name``, their pixels at ``size`` x ``size``."""
+    return _per_image(images, T.StructType([T.StructField(name, T.ArrayType(T.FloatType()))]),
+                      lambda batch: scaled_values(batch, size))
 
 
 def image_features(images: DataFrame, rules: DatasetRules = DatasetRules()) -> DataFrame:
     """Each image scaled so its short side is ``image_size``, centre-cropped square, as RGB values in 0-1."""
     size = rules.image_size
-    resize = F.pandas_udf(lambda w, h, p: _resize_series(w, h, p, size), T.ArrayType(T.FloatType()))
-    return images.select("path", "label", F.lit(size).alias("width"), F.lit(size).alias("height"),
-                         resize("width", "height", "pixels").alias("features"))
+    scaled = _with_scaled(images.select("path", "label", "width", "height", "pixels"), size, "features")
+    return scaled.select("path", "label", F.lit(size).alias("width"), F.lit(size).alias("height"), "features")
 
 
 def resized(images: DataFrame, size: int) -> DataFrame:
     """Images with ``pixels`` of ``size`` x ``size``; those of another size are scaled and centre-cropped."""
-    resize = F.pandas_udf(lambda w, h, p: _resize_series(w, h, p, size), T.ArrayType(T.FloatType()))
     fits = (F.col("width") == size) & (F.col("height") == size)
-    scaled = F.transform(resize("width", "height", "pixels"), lambda x: F.round(x * 255).cast("int"))
-    return images.withColumn("pixels", F.when(fits, F.col("pixels")).otherwise(scaled))
+    scaled = F.transform("_scaled", lambda x: F.round(x * 255).cast("int"))
+    return (_with_scaled(images, size, "_scaled")
+            .withColumn("pixels", F.when(fits, F.col("pixels")).otherwise(scaled)).drop("_scaled"))
 
 
 def pixel_vectors(images: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -115,6 +116,14 @@ def test_images_of_other_sizes_are_scaled(spark):
     assert got == {"a": [7] * 768, "b": [9] * 768, "c": [200] * 768}
 
 
+def test_images_leave_python_in_small_pieces():
+    rows = [{"path": f"p{i}", "width": 2, "height": 3, "pixels": [i % 256] * 18} for i in range(400)]
+    pieces = list(D.in_pieces([pa.RecordBatch.from_pylist(rows)], ["features"], lambda b: D.scaled_values(b, 96)))
+    assert max(piece.nbytes for piece in pieces) < 20_000_000
+    features = [r for piece in pieces for r in zip(piece["path"].to_pylist(), piece["features"])]
+    assert [(p, len(f), round(f[0].as_py() * 255)) for p, f in features] == [(f"p{i}", 27648, i % 256) for i in range(400)]
+
+
 def encoded(spark, kind, colour, size=(16, 12)):
     """An image of one colour in the format ``kind``, written by the JVM."""
     jvm = spark.sparkContext._jvm
