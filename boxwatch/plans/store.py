@@ -86,9 +86,9 @@ def compact_visit_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_export(visits: DataFrame, out: str) -> DataFrame:
-    """Write wire lines as text files, one folder per device, and return the lines."""
+    """Write wire lines as text files, one folder with one file per device, and return the lines."""
     lines = wire_lines(visits.select(*VISIT_COLUMNS))
-    lines.select("device_id", "line").write.mode("errorifexists").partitionBy("device_id").text(out)
+    lines.select("device_id", "line").repartition("device_id").write.mode("errorifexists").partitionBy("device_id").text(out)
     return lines
 
 
