@@ -11,6 +11,7 @@ import math
 import numpy as np
 
 EULER = 0.5772156649015329
+FEW_ROWS = 32
 
 
 def average_path(n) -> np.ndarray:
@@ -35,60 +36,66 @@ def tree_seed(seed: int, *parts: int) -> int:
 
 def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict:
     """Grow one isolation tree on the rows of ``x`` (already subsampled)."""
-    feature, threshold, left, right, size = [], [], [], [], []
-
-    def new_node():
-        for arr, v in ((feature, -1), (threshold, 0.0), (left, -1), (right, -1), (size, 0)):
-            arr.append(v)
-        return len(feature) - 1
-
-    root = new_node()
-    stack = [(root, np.arange(len(x)), 0)]
+    feature, threshold, left, right, size = [-1], [0.0], [-1], [-1], [len(x)]
+    columns = range(x.shape[1])
+    # Most nodes have few rows, for which plain lists are faster than arrays. NaN needs NumPy's minimum.
+    few = 0 if np.isnan(x).any() else FEW_ROWS
+    stack = [(0, x, 0)]
     while stack:
-        node, idx, depth = stack.pop()
-        size[node] = len(idx)
-        if depth >= max_depth or len(idx) <= 1:
+        node, part, depth = stack.pop()
+        if depth >= max_depth or len(part) <= 1:
             continue
-        part = x[idx]
-        lo, hi = part.min(axis=0), part.max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if usable.size == 0:
+        if isinstance(part, np.ndarray) and len(part) <= few:
+            part = part.tolist()
+        if isinstance(part, list):
+            values = list(zip(*part))
+            lo, hi = list(map(min, values)), list(map(max, values))
+        else:
+            lo, hi = np.minimum.reduce(part).tolist(), np.maximum.reduce(part).tolist()
+        usable = [f for f in columns if hi[f] > lo[f]]
+        if not usable:
             continue
-        f = int(rng.choice(usable))
-        t = float(rng.uniform(lo[f], hi[f]))
-        go_left = part[:, f] < t
-        a, b = new_node(), new_node()
-        feature[node], threshold[node], left[node], right[node] = f, t, a, b
-        stack.append((a, idx[go_left], depth + 1))
-        stack.append((b, idx[~go_left], depth + 1))
+        f = usable[rng.integers(0, len(usable))]
+        t = lo[f] + (hi[f] - lo[f]) * rng.random()
+        if isinstance(part, list):
+            below, above = [r for r in part if r[f] < t], [r for r in part if not r[f] < t]
+        else:
+            go_left = part[:, f] < t
+            below, above = part[go_left], part[~go_left]
+        a = len(feature)
+        feature[node], threshold[node], left[node], right[node] = f, t, a, a + 1
+        feature += (-1, -1)
+        threshold += (0.0, 0.0)
+        left += (-1, -1)
+        right += (-1, -1)
+        size += (len(below), len(above))
+        stack += ((a, below, depth + 1), (a + 1, above, depth + 1))
     return {"feature": feature, "threshold": threshold, "left": left, "right": right, "size": size}
 
 
-def path_lengths(x: np.ndarray, tree: dict) -> np.ndarray:
-    """Path length of every row of ``x`` in one tree, leaf-size corrected."""
-    feature = np.asarray(tree["feature"], dtype=np.int64)
-    threshold = np.asarray(tree["threshold"], dtype=float)
-    left = np.asarray(tree["left"], dtype=np.int64)
-    right = np.asarray(tree["right"], dtype=np.int64)
-    size = np.asarray(tree["size"], dtype=float)
-    node = np.zeros(len(x), dtype=np.int64)
-    depth = np.zeros(len(x), dtype=float)
-    rows = np.arange(len(x))
-    while True:
-        f = feature[node]
-        inner = f >= 0
-        if not inner.any():
-            break
-        r = rows[inner]
-        go_left = x[r, f[inner]] < threshold[node[inner]]
-        node[r] = np.where(go_left, left[node[inner]], right[node[inner]])
-        depth[r] += 1.0
-    return depth + average_path(size[node])
-
-
-def anomaly_scores(x: np.ndarray, trees: list[dict], sample_size: int) -> np.ndarray:
+def path_lengths(x: np.ndarray, trees: list[dict]) -> np.ndarray:
+    """Path length of every row of ``x`` in every tree, leaf-size corrected: one line per tree."""
+    first = np.cumsum([0, *(len(t["feature"]) for t in trees)])
+    feature, threshold, left, right, size = (np.concatenate([t[c] for t in trees])
+                                             for c in ("feature", "threshold", "left", "right", "size"))
+    shift = np.repeat(first[:-1], np.diff(first))
+    left, right = left + shift, right + shift
+    node = np.repeat(first[:-1], len(x))
+    row = np.tile(np.arange(len(x)), len(trees))
+    depth = np.zeros(len(node))
+    inner = np.flatnonzero(feature[node] >= 0)
+    while len(inner):
+        at = node[inner]
+        at = np.where(x[row[inner], feature[at]] < threshold[at], left[at], right[at])
+        node[inner] = at
+        depth[inner] += 1.0
+        inner = inner[feature[at] >= 0]
+    return (depth + average_path(size)[node]).reshape(len(trees), len(x))
+
+
+def anomaly_scores(x: np.ndarray, trees: list[dict], sample_size: int, block: int = 2_000) -> np.ndarray:
     """``2 ** (-mean path / c(sample_size))``: near 1 for isolated rows, under 0.5 for ordinary ones."""
-    mean = np.mean([path_lengths(x, t) for t in trees], axis=0)
+    mean = np.concatenate([path_lengths(x[i:i + block], trees).mean(axis=0) for i in range(0, len(x), block)])
     return np.power(2.0, -mean / float(average_path([sample_size])[0] or 1.0))
 
 

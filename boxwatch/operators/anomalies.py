@@ -57,9 +57,10 @@ _TREE_SCHEMA = ("site_id long, cat_id int, tree int, sample_size int, feature ar
 def _grow(rules: AnomalyRules):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         site, cat = int(pdf["site_id"].iloc[0]), int(pdf["cat_id"].iloc[0])
-        out = []
-        for tree, part in pdf.groupby("tree", sort=True):
-            x = part.sort_values("_rank")[FOREST_FEATURES].to_numpy(dtype=float)
+        order = np.lexsort((pdf["_rank"], pdf["tree"]))
+        rows, trees = pdf[FOREST_FEATURES].to_numpy(dtype=float)[order], pdf["tree"].to_numpy()[order]
+        cuts, out = np.flatnonzero(np.diff(trees)) + 1, []
+        for tree, x in zip(trees[np.r_[0, cuts]], np.split(rows, cuts)):
             rng = np.random.default_rng(isoforest.tree_seed(rules.forest_seed, site, cat, int(tree)))
             t = isoforest.grow_tree(x, rng, isoforest.max_depth(len(x)))
             out.append({"site_id": site, "cat_id": cat, "tree": int(tree), "sample_size": len(x), **t})

@@ -2,6 +2,10 @@
 
 import glob
 
+import numpy as np
+import pytest
+
+from boxwatch.functions import isoforest
 from boxwatch.plans.store import run_export
 from tests.frames import at, visit, visits
 
@@ -10,3 +14,17 @@ def test_export_writes_one_file_per_device(spark, tmp_path):
     rows = visits(spark, [visit(at(i), device=i % 3) for i in range(60)]).repartition(5)
     assert run_export(rows, str(tmp_path / "lines")).count() == 60
     assert len(glob.glob(f"{tmp_path}/lines/device_id=*/part-*")) == 3
+
+
+def test_path_lengths_of_a_whole_forest():
+    x = np.random.default_rng(5).normal(size=(90, 3)).round(1)
+    trees = [isoforest.grow_tree(x, np.random.default_rng(t), 7) for t in range(6)]
+
+    def walk(row, tree):
+        node, depth = 0, 0
+        while tree["feature"][node] >= 0:
+            below = row[tree["feature"][node]] < tree["threshold"][node]
+            node, depth = tree["left" if below else "right"][node], depth + 1
+        return depth + isoforest.average_path([tree["size"][node]])[0]
+
+    assert isoforest.path_lengths(x, trees) == pytest.approx(np.array([[walk(r, t) for r in x] for t in trees]))
