@@ -23,14 +23,14 @@ DEFAULT_CHUNK_S = 3600
 
 
 def chunked(df: DataFrame, key: str = "device_id", ts: str = "ts", chunk_s: int = DEFAULT_CHUNK_S,
-            distinct_on: list[str] | None = None) -> DataFrame:
-    """Add ``_chunk`` and partition on ``(key, _chunk)``; optionally drop re-delivered rows.
+            distinct_on: list[str] | None = None, parts: int | None = None) -> DataFrame:
+    """Add ``_chunk`` and partition on ``(key, _chunk)``, into ``parts`` if given; optionally drop re-delivered rows.
 
     Copies of a row share its timestamp and so its chunk, which lets the
     de-duplication run inside the same partitioning.
     """
     out = df.withColumn(CHUNK, chunk_of(F.col(ts), chunk_s))
-    out = out.repartition(key, CHUNK)
+    out = out.repartition(parts, key, CHUNK) if parts else out.repartition(key, CHUNK)
     if distinct_on:
         out = out.dropDuplicates([key, CHUNK, *distinct_on])
     return out

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from boxwatch.config import LiveRules
 from boxwatch.operators import sequence as S
+from boxwatch.session import partitions_for
 
 SAMPLE_COLUMNS = ["device_id", "ts", "seq", "uptime_ms", "grams"]
 WRAP = 1 << 32
@@ -30,7 +31,8 @@ def weighable(col: Column) -> Column:
 
 def distinct_samples(samples: DataFrame, chunk_s: int = S.DEFAULT_CHUNK_S) -> DataFrame:
     """Chunked, de-duplicated samples."""
-    return S.chunked(samples.select(*SAMPLE_COLUMNS), chunk_s=chunk_s, distinct_on=["seq"])
+    return S.chunked(samples.select(*SAMPLE_COLUMNS), chunk_s=chunk_s, distinct_on=["seq"],
+                     parts=partitions_for(samples))
 
 
 def kept_samples(samples: DataFrame, chunk_s: int = S.DEFAULT_CHUNK_S) -> DataFrame:
@@ -85,7 +87,7 @@ def sample_quality_report(samples: DataFrame, seq_chunk: int = 100_000) -> DataF
     """
     rows = (samples.select(*SAMPLE_COLUMNS)
             .withColumn(S.CHUNK, F.floor(F.col("seq") / seq_chunk))
-            .repartition("device_id", S.CHUNK)
+            .repartition(partitions_for(samples), "device_id", S.CHUNK)
             .groupBy("device_id", S.CHUNK, "seq")
             .agg(F.any_value("ts").alias("ts"), F.any_value("grams").alias("grams"),
                  F.count(F.lit(1)).alias("_copies")))
@@ -131,7 +133,7 @@ def tare_zero(samples: DataFrame, tares: DataFrame) -> DataFrame:
                       F.lit(None).cast("double").alias("grams"), F.col("seq").alias("_event"))
               .withColumn("_kind", F.lit(0)))
     merged = kept.withColumn("_event", F.lit(None).cast("long")).withColumn("_kind", F.lit(1)).unionByName(events)
-    rows = S.chunked(merged, distinct_on=["_kind", "seq", "_event"])
+    rows = S.chunked(merged, distinct_on=["_kind", "seq", "_event"], parts=partitions_for(samples))
     order = ("ts", "_kind", "seq", "_event")
     anchored = S.with_last_value(rows, F.when(F.col("_kind") == 1, F.col("seq")), "_anchor",
                                  order=order, reverse=True)

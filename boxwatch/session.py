@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with
 # skew-join splitting and runtime (size-checked) broadcast conversion.
@@ -81,6 +81,18 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+# Rows of the device feeds that one task sorts; a few sorts of them take some hundred MB.
+TASK_ROWS = 1_000_000
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """Partition count for sorting ``rows``: the session's, or more where tasks would exceed ``TASK_ROWS`` rows.
+
+    This counts ``rows``, so it should be a table or little more.
+    """
+    return max(python_partitions(rows.sparkSession), -(-rows.count() // TASK_ROWS))
+
+
 def python_partitions(spark: SparkSession) -> int:
     """Partition count for stages that run Python per group or per row.
 

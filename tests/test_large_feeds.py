@@ -1,13 +1,26 @@
-"""Work on large tables: files and list operations stay few, results stay the same."""
+"""Work on large tables is dealt to more tasks, files and list operations stay few, results stay the same."""
 
 import glob
+import re
 
 import numpy as np
 import pytest
 
+from boxwatch import session
 from boxwatch.functions import isoforest
+from boxwatch.plans import live, signals
 from boxwatch.plans.store import run_export
+from boxwatch.streaming import late_rows
 from tests.frames import at, visit, visits
+from tests.test_plans import plan_of
+
+
+@pytest.mark.parametrize("job", [signals.tare_zero, signals.capture_sessions, signals.unwrap_uptime,
+                                 signals.sample_quality_report], ids=lambda job: job.__name__)
+def test_more_rows_are_sorted_in_more_tasks(spark, sf0001, monkeypatch, job):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\([^()]*, (\d+)\)", plan_of(job(spark, sf0001)))]
+    assert max(dealt) > 8
 
 
 def test_export_writes_one_file_per_device(spark, tmp_path):
