@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwatch.operators import sequence as S
-from boxwatch.session import run_folder
+from boxwatch.session import partitions_for, run_folder
 from boxwatch.streaming.common import checkpoint, run_until_done, table_glob, table_stream
 
 FEEDS = ("weight_samples", "tare_events", "cam_packets")
@@ -50,7 +50,7 @@ def late_rows(spark: SparkSession, out: str, seq_chunk: int = SEQ_CHUNK) -> Data
     log = spark.read.schema(ROW_COLUMNS).parquet(os.path.join(out, "arrivals"))
     rows = (log.select(F.struct("source", "device_id").alias("feed"), "seq", "ts",
                        F.floor(F.col("seq") / seq_chunk).alias(S.CHUNK))
-            .repartition("feed", S.CHUNK).dropDuplicates(["feed", S.CHUNK, "seq"]))
+            .repartition(partitions_for(log), "feed", S.CHUNK).dropDuplicates(["feed", S.CHUNK, "seq"]))
     marked = S.with_running(rows, {}, "feed", ("seq",), {"frontier_ts": F.col("ts")}, exclusive_maxes=True)
     late_us = F.unix_micros("frontier_ts") - F.unix_micros("ts")
     return marked.where("ts < frontier_ts").select("feed.*", "seq", "ts", "frontier_ts", (late_us / 1e6).alias("late_s"))
