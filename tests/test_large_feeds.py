@@ -16,7 +16,8 @@ from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize("job", [signals.tare_zero, signals.capture_sessions, signals.unwrap_uptime,
-                                 signals.sample_quality_report], ids=lambda job: job.__name__)
+                                 signals.sample_quality_report, live.throttle_readings, live.net_weight,
+                                 late_rows.detect_visits_late_rows], ids=lambda job: job.__name__)
 def test_more_rows_are_sorted_in_more_tasks(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(session, "TASK_ROWS", 100)
     dealt = [int(n) for n in re.findall(r"hashpartitioning\([^()]*, (\d+)\)", plan_of(job(spark, sf0001)))]
