@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxwatch.operators import identity, photos
 from boxwatch.plans.detection import detect_episodes
+from boxwatch.session import run_folder
 from boxwatch.sources.tables import read_table
 
 TOP_CLASS_SQL = """
@@ -33,7 +34,10 @@ def sort_card_photos(spark: SparkSession, folder: str) -> DataFrame:
 
 def camera_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Why the camera did not name the animal, as counts and shares of each device's visits."""
-    return photos.camera_misses(detect_episodes(spark, folder), read_table(spark, folder, "cam_packets"),
+    # The episodes are used twice; they are stored so that the detector runs once.
+    path, found = run_folder(spark, "camera_misses"), detect_episodes(spark, folder)
+    found.write.parquet(path)
+    return photos.camera_misses(spark.read.schema(found.schema).parquet(path), read_table(spark, folder, "cam_packets"),
                                 read_table(spark, folder, "motion_polls"))
 
 
