@@ -18,7 +18,7 @@ START = 0
 CACHED_WORDS = 100_000
 SLICE = 4_000_000
 # Words per group of the count table, which bounds its memory, and per task.
-BUCKET_WORDS, TASK_WORDS = 4_000_000, 64_000_000
+BUCKET_WORDS, TASK_WORDS = 1_000_000, 64_000_000
 HELD_TEXTS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 GRAMS = "bucket int, grams binary, totals binary, sizes binary, owners binary, times binary, texts array<bigint>"

@@ -5,8 +5,10 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -161,6 +163,18 @@ def test_ngram_counts_are_sorted_one_range_at_a_time(docs, monkeypatch):
     assert {(r.doc_id, r.n_words, r.log_score and round(r.log_score, 9)) for r in scored.collect()} == whole
 
 
+def test_a_full_range_of_ngram_counts_takes_little_memory():
+    rng, size = np.random.default_rng(3), ngram_scores.BUCKET_WORDS // 4
+    lists = [ngram_scores._packed(rng.integers(1, 2**64, size, np.uint64), np.sort(rng.integers(0, 2000, size, np.int32)),
+                                  np.ones(size, np.int32), np.arange(2000) + 2000 * part, 2**64) for part in range(8)]
+    tracemalloc.start()
+    try:
+        ngram_scores._weighed(pa.Table.from_batches(lists))
+        assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_licence_notices(spark, empty):
     filler = "one two three four five six seven"
     texts = [f"{filler} {text} {filler}" for _, text in licences.NOTICES] + [filler, None, "", "under the MIT License"]
