@@ -7,11 +7,13 @@ A tree is stored as flat node arrays: ``feature`` (-1 for a leaf),
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from itertools import accumulate
+from operator import and_, or_, xor
 
 import numpy as np
 
 EULER = 0.5772156649015329
-FEW_ROWS = 32
 
 
 def average_path(n) -> np.ndarray:
@@ -34,41 +36,52 @@ def tree_seed(seed: int, *parts: int) -> int:
     return int(h) & 0x7FFFFFFFFFFFFFFF
 
 
-def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict:
-    """Grow one isolation tree on the rows of ``x`` (already subsampled)."""
+def split_table(x: np.ndarray) -> list[tuple[list, list]]:
+    """What each cut of each feature separates: its values in order, and the rows before each place in that order.
+
+    Rows are bits, one number per feature; a row's bit is its place in that feature's order.
+    """
+    order = np.argsort(x, axis=0, kind="stable")
+    place = np.argsort(order, axis=0)
+    table = []
+    for f in range(x.shape[1]):
+        bits = ([1 << p for p in places] for places in place[order[:, f]].T.tolist())
+        table.append((x[order[:, f], f].tolist(), list(zip(*(accumulate(b, or_, initial=0) for b in bits)))))
+    return table
+
+
+def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int, table: list | None = None) -> dict:
+    """Grow one isolation tree on the rows of ``x`` (already subsampled).
+
+    Trees of the same rows can share their ``table``, see :func:`split_table`.
+    """
+    table = table or split_table(x)
     feature, threshold, left, right, size = [-1], [0.0], [-1], [-1], [len(x)]
-    columns = range(x.shape[1])
-    # Most nodes have few rows, for which plain lists are faster than arrays. NaN needs NumPy's minimum.
-    few = 0 if np.isnan(x).any() else FEW_ROWS
-    stack = [(0, x, 0)]
+    stack = [(0, [(1 << len(x)) - 1] * len(table), 0)]
     while stack:
         node, part, depth = stack.pop()
-        if depth >= max_depth or len(part) <= 1:
+        if depth >= max_depth or size[node] <= 1:
             continue
-        if isinstance(part, np.ndarray) and len(part) <= few:
-            part = part.tolist()
-        if isinstance(part, list):
-            values = list(zip(*part))
-            lo, hi = list(map(min, values)), list(map(max, values))
-        else:
-            lo, hi = np.minimum.reduce(part).tolist(), np.maximum.reduce(part).tolist()
-        usable = [f for f in columns if hi[f] > lo[f]]
+        usable = []
+        for f, rows in enumerate(part):
+            values = table[f][0]
+            lo, hi = values[(rows & -rows).bit_length() - 1], values[rows.bit_length() - 1]
+            if hi > lo:  # never with NaN, which comes last
+                usable.append((f, lo, hi))
         if not usable:
             continue
-        f = usable[rng.integers(0, len(usable))]
-        t = lo[f] + (hi[f] - lo[f]) * rng.random()
-        if isinstance(part, list):
-            below, above = [r for r in part if r[f] < t], [r for r in part if not r[f] < t]
-        else:
-            go_left = part[:, f] < t
-            below, above = part[go_left], part[~go_left]
+        f, lo, hi = usable[rng.integers(0, len(usable))]
+        t = lo + (hi - lo) * rng.random()
+        values, before = table[f]
+        below = list(map(and_, part, before[bisect_left(values, t)]))
+        above = list(map(xor, part, below))
         a = len(feature)
         feature[node], threshold[node], left[node], right[node] = f, t, a, a + 1
         feature += (-1, -1)
         threshold += (0.0, 0.0)
         left += (-1, -1)
         right += (-1, -1)
-        size += (len(below), len(above))
+        size += (below[0].bit_count(), above[0].bit_count())
         stack += ((a, below, depth + 1), (a + 1, above, depth + 1))
     return {"feature": feature, "threshold": threshold, "left": left, "right": right, "size": size}
 

@@ -57,13 +57,14 @@ _TREE_SCHEMA = ("site_id long, cat_id int, tree int, sample_size int, feature ar
 def _grow(rules: AnomalyRules):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         site, cat = int(pdf["site_id"].iloc[0]), int(pdf["cat_id"].iloc[0])
-        order = np.lexsort((pdf["_rank"], pdf["tree"]))
-        rows, trees = pdf[FOREST_FEATURES].to_numpy(dtype=float)[order], pdf["tree"].to_numpy()[order]
-        cuts, out = np.flatnonzero(np.diff(trees)) + 1, []
-        for tree, x in zip(trees[np.r_[0, cuts]], np.split(rows, cuts)):
-            rng = np.random.default_rng(isoforest.tree_seed(rules.forest_seed, site, cat, int(tree)))
-            t = isoforest.grow_tree(x, rng, isoforest.max_depth(len(x)))
-            out.append({"site_id": site, "cat_id": cat, "tree": int(tree), "sample_size": len(x), **t})
+        x, tree = pdf[FOREST_FEATURES].to_numpy(dtype=float), np.concatenate(pdf["trees"].to_list())
+        row = np.repeat(np.arange(len(pdf)), pdf["trees"].map(len))[np.argsort(tree, kind="stable")]
+        trees, first = np.unique(np.sort(tree), return_index=True)
+        whole, out = isoforest.split_table(x) if len(row) == len(x) * len(trees) else None, []
+        for tree, rows in zip(trees.tolist(), np.split(row, first[1:])):
+            rng = np.random.default_rng(isoforest.tree_seed(rules.forest_seed, site, cat, tree))
+            t = isoforest.grow_tree(x[rows], rng, isoforest.max_depth(len(rows)), whole)
+            out.append({"site_id": site, "cat_id": cat, "tree": tree, "sample_size": len(rows), **t})
         return pd.DataFrame(out)
     return grow
 
@@ -105,15 +106,15 @@ def grow_forests(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyR
     keep = F.least(F.lit(1.0), F.lit(float(psi)) / F.col("_n"))
     scale = 1 << 30
     members = (rows.join(sizes, ENTITY)
-               .withColumn("tree", F.explode(F.filter(
+               .withColumn("trees", F.filter(
                    F.sequence(F.lit(0), F.lit(trees_n - 1)),
                    lambda t: F.pmod(F.xxhash64(F.lit(rules.forest_seed), t, F.col("_rid")), F.lit(scale))
-                   < keep * scale)))
-               .withColumn("_rank", F.col("_rid"))
+                   < keep * scale))
+               .filter(F.size("trees") > 0)
+               .select(*ENTITY, "trees", *FOREST_FEATURES)
                .repartition(parts, *ENTITY))
-    # One call grows all trees of an entity from its bounded sample.
-    trees = (members.select(*ENTITY, "tree", "_rank", *FOREST_FEATURES)
-             .groupBy(*ENTITY).applyInPandas(_grow(rules), _TREE_SCHEMA))
+    # One call grows all trees of an entity from its bounded sample, in which a row comes once with its trees.
+    trees = members.groupBy(*ENTITY).applyInPandas(_grow(rules), _TREE_SCHEMA)
     return rows, sizes, trees
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from boxwatch import session
 from boxwatch.functions import isoforest
-from boxwatch.plans import live, signals
+from boxwatch.plans import live, reports, signals
 from boxwatch.plans.store import run_export
 from boxwatch.streaming import late_rows
 from tests.frames import at, visit, visits
@@ -42,3 +42,23 @@ def test_path_lengths_of_a_whole_forest():
         return depth + isoforest.average_path([tree["size"][node]])[0]
 
     assert isoforest.path_lengths(x, trees) == pytest.approx(np.array([[walk(r, t) for r in x] for t in trees]))
+
+
+def test_a_forest_gets_each_visit_once(spark, sf0001):
+    assert "explode(filter(" not in plan_of(reports.isolation_anomalies(spark, sf0001))
+
+
+def test_trees_that_share_a_table_split_rows_at_their_thresholds():
+    x = np.random.default_rng(7).normal(size=(60, 3)).round(1)
+    x[4, 1], x[5, 2] = np.nan, np.inf
+    table = isoforest.split_table(x)
+    for seed in range(20):
+        tree = isoforest.grow_tree(x, np.random.default_rng(seed), 6, table)
+        assert tree == isoforest.grow_tree(x, np.random.default_rng(seed), 6)
+        reached = {0: x}
+        for node, feature in enumerate(tree["feature"]):
+            rows = reached[node]
+            assert len(rows) == tree["size"][node]
+            if feature >= 0:
+                below = rows[:, feature] < tree["threshold"][node]
+                reached[tree["left"][node]], reached[tree["right"][node]] = rows[below], rows[~below]
