@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def _planes(values: np.ndarray) -> bytes:
     return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _values(packed: bytes, dtype) -> np.ndarray:
+def _values(packed: bytes | memoryview, dtype) -> np.ndarray:
     planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).reshape(-1)
 
@@ -105,38 +106,59 @@ def _packed(gram: np.ndarray, owner: np.ndarray, sign: np.ndarray, rows: np.ndar
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
-def _weighed(lists: pa.Table) -> pa.Table:
-    """For each list of one range of n-grams, its texts' sums of log totals and how often ``START`` stands in them."""
-    lists = lists.to_pylist()
-    grams = [np.cumsum(_values(r["grams"], np.uint64), dtype=np.uint64) for r in lists]
-    ends = np.cumsum([0, *map(len, grams)])
+def _weighed(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts in the lists of one range of n-grams, each one's sum of log totals and how often ``START`` stands in it."""
+    def unpacked(name, dtype):
+        return (_values(memoryview(packed.as_buffer()), dtype) for packed in lists.column(name))
+
+    grams = [np.cumsum(values, dtype=np.uint64) for values in unpacked("grams", np.uint64)]
+    ends, starting = np.cumsum([0, *map(len, grams)]), [values[0] == START for values in grams]
     gram = np.concatenate(grams)
     del grams
     order = np.argsort(gram, kind="stable")
     gram = gram[order]
     first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
-    totals = np.concatenate([_values(r["totals"], np.int32) for r in lists]).astype(np.int64)[order]
-    weight = np.empty(len(gram))
-    weight[order] = np.repeat(np.where(gram[first] == START, 0.0, np.log(np.add.reduceat(totals, first))),
-                              np.diff(np.r_[first, len(gram)]))
-    out = []
-    for r, a, b in zip(lists, ends[:-1], ends[1:]):
-        sizes, place, times = (_values(r[c], np.int32) for c in ("sizes", "owners", "times"))
-        times, n = times >> 1 ^ -(times & 1), len(r["texts"])
-        starts = sizes[0] if gram[0] == START and _values(r["grams"], np.uint64)[0] == START else 0
-        out.append((r["texts"], np.bincount(place, np.repeat(weight[a:b], sizes) * times, n),
-                    np.bincount(place[:starts], minlength=n)))
-    types = (pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.int64()))
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], ["rows", "scores", "copies"])
-
-
-def _added(batches):
+    lengths, start = np.diff(np.r_[first, len(gram)]), gram[0] == START
+    del gram
+    logs = np.log(np.add.reduceat(np.concatenate([*unpacked("totals", np.int32)])[order], first, dtype=np.int64))
+    if start:
+        logs[0] = 0
+    weight = np.empty(len(order))
+    weight[order] = np.repeat(logs, lengths)
+    del order, first, lengths, logs
+    scores, copies = [], []
+    for n, a, b, starts, sizes, place, times in zip(
+            pc.list_value_length(lists.column("texts")).to_pylist(), ends[:-1], ends[1:], starting,
+            *(unpacked(name, np.int32) for name in ("sizes", "owners", "times"))):
+        times = times >> 1 ^ -(times & 1)
+        scores.append(np.bincount(place, np.repeat(weight[a:b], sizes) * times, n))
+        copies.append(np.bincount(place[:sizes[0] if starts else 0], minlength=n))
+    return pc.list_flatten(lists.column("texts")).to_numpy(), np.concatenate(scores), np.concatenate(copies)
+
+
+def _ranges(batches):
+    """The lists of each range of n-grams, one range at a time; ``batches`` are sorted by range."""
+    lists, last = [], None
+    for batch in batches:
+        bucket = batch.column("bucket").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if lists and bucket[a] != last:
+                yield pa.Table.from_batches(lists)
+                lists = []
+            lists.append(batch.slice(a, b - a))
+            last = bucket[a]
+    if lists:
+        yield pa.Table.from_batches(lists)
+
+
+def _summed(batches):
     """The sums of each text over all ranges of a task; a task holds those of about ``HELD_TEXTS`` texts at once."""
     held = [np.empty(0, np.int64), np.empty(0), np.empty(0)]
-    for batch in batches:
-        parts = [column.flatten().to_numpy(zero_copy_only=False) for column in batch.columns]
-        row, place = np.unique(np.r_[held[0], parts[0]], return_inverse=True)
-        held = [row, *(np.bincount(place, np.r_[h, p], len(row)) for h, p in zip(held[1:], parts[1:]))]
+    for lists in _ranges(batch for batch in batches if batch.num_rows):
+        found = _weighed(lists)
+        row, place = np.unique(np.r_[held[0], found[0]], return_inverse=True)
+        held = [row, *(np.bincount(place, np.r_[h, p], len(row)) for h, p in zip(held[1:], found[1:]))]
         if len(row) > HELD_TEXTS:
             yield _sums(held)
             held = [h[:0] for h in held]
@@ -163,10 +185,9 @@ def score(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_WORDS))
     buckets = max(tasks, -(-total // BUCKET_WORDS))
     # A task takes its ranges one after another, so it sorts one at a time and never spills the whole table to disk.
-    sums = (exploded_grams(rows, buckets).repartition(buckets, "bucket")
-            .groupBy("bucket").applyInArrow(_weighed, "rows array<bigint>, scores array<double>, copies array<bigint>")
-            .coalesce(tasks)
-            .mapInArrow(_added, "row bigint, score double, copies bigint")
+    # One Python worker a task both weighs the ranges and adds them up.
+    sums = (exploded_grams(rows, buckets).repartition(buckets, "bucket").sortWithinPartitions("bucket")
+            .coalesce(tasks).mapInArrow(_summed, "row bigint, score double, copies bigint")
             .groupBy("row").agg(F.sum("score").alias("score"), F.sum("copies").alias("copies")))
     mean = (F.col("score") / F.col("copies") + math.log(BACKOFF / total)) / F.col("n_words")
     return counted.join(sums, "row", "left").select(F.col("_id").alias(key), "n_words", mean.alias("log_score"))

@@ -163,6 +163,11 @@ def test_ngram_counts_are_sorted_one_range_at_a_time(docs, monkeypatch):
     assert {(r.doc_id, r.n_words, r.log_score and round(r.log_score, 9)) for r in scored.collect()} == whole
 
 
+def test_ngram_counts_take_one_python_worker_a_task(docs):
+    stages = plan_of(ngram_scores.score(docs)).split("Exchange (")
+    assert max(len(re.findall(r"In(?:Arrow|Pandas) \(\d+\)", stage)) for stage in stages) == 1
+
+
 def test_a_full_range_of_ngram_counts_takes_little_memory():
     rng, size = np.random.default_rng(3), ngram_scores.BUCKET_WORDS // 4
     lists = [ngram_scores._packed(rng.integers(1, 2**64, size, np.uint64), np.sort(rng.integers(0, 2000, size, np.int32)),
