@@ -81,8 +81,8 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-# Rows of the device feeds that one task sorts; a few sorts of them take some hundred MB.
-TASK_ROWS = 1_000_000
+# Rows of the device feeds that one task sorts; all sorts of a task together take about 400 MB.
+TASK_ROWS = 250_000
 
 
 def partitions_for(rows: DataFrame) -> int:

@@ -24,6 +24,10 @@ def test_more_rows_are_sorted_in_more_tasks(spark, sf0001, monkeypatch, job):
     assert max(dealt) > 8
 
 
+def test_a_task_sorts_a_quarter_million_rows_at_most(spark):
+    assert session.partitions_for(spark.range(3_000_000)) == 12
+
+
 def test_export_writes_one_file_per_device(spark, tmp_path):
     rows = visits(spark, [visit(at(i), device=i % 3) for i in range(60)]).repartition(5)
     assert run_export(rows, str(tmp_path / "lines")).count() == 60
