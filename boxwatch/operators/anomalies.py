@@ -52,46 +52,51 @@ def zscore_anomalies(v: DataFrame, roster: DataFrame, rules: AnomalyRules = Anom
 FOREST_FEATURES = [*FEATURES, "hour_of_day"]
 _TREE_SCHEMA = ("site_id long, cat_id int, tree int, sample_size int, feature array<int>, "
                 "threshold array<double>, left array<int>, right array<int>, size array<int>")
+# Without nulls the optimiser adds no null filters, which would keep the uses of the scores from sharing one run.
+_SCORE_SCHEMA = "_rid long NOT NULL, site_id long NOT NULL, cat_id int NOT NULL, score double NOT NULL"
+
+
+def _grow_tree(rules: AnomalyRules, pdf: pd.DataFrame, tree: int, x: np.ndarray, table: list | None = None) -> dict:
+    seed = isoforest.tree_seed(rules.forest_seed, int(pdf["site_id"].iloc[0]), int(pdf["cat_id"].iloc[0]), tree)
+    return isoforest.grow_tree(x, np.random.default_rng(seed), isoforest.max_depth(len(x)), table)
 
 
 def _grow(rules: AnomalyRules):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        site, cat = int(pdf["site_id"].iloc[0]), int(pdf["cat_id"].iloc[0])
         x, tree = pdf[FOREST_FEATURES].to_numpy(dtype=float), np.concatenate(pdf["trees"].to_list())
         row = np.repeat(np.arange(len(pdf)), pdf["trees"].map(len))[np.argsort(tree, kind="stable")]
         trees, first = np.unique(np.sort(tree), return_index=True)
-        whole, out = isoforest.split_table(x) if len(row) == len(x) * len(trees) else None, []
-        for tree, rows in zip(trees.tolist(), np.split(row, first[1:])):
-            rng = np.random.default_rng(isoforest.tree_seed(rules.forest_seed, site, cat, tree))
-            t = isoforest.grow_tree(x[rows], rng, isoforest.max_depth(len(rows)), whole)
-            out.append({"site_id": site, "cat_id": cat, "tree": tree, "sample_size": len(rows), **t})
-        return pd.DataFrame(out)
+        return pd.DataFrame([{"site_id": pdf["site_id"].iloc[0], "cat_id": pdf["cat_id"].iloc[0], "tree": tree,
+                              "sample_size": len(rows), **_grow_tree(rules, pdf, tree, x[rows])}
+                             for tree, rows in zip(trees.tolist(), np.split(row, first[1:]))])
     return grow
 
 
+def _scored(rows: pd.DataFrame, forest: list[dict], sample_size: int) -> pd.DataFrame:
+    x = rows[FOREST_FEATURES].to_numpy(dtype=float)
+    return rows[["_rid", "site_id", "cat_id"]].assign(score=isoforest.anomaly_scores(x, forest, sample_size))
+
+
+def _grow_and_score(rules: AnomalyRules):
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        x = rows[FOREST_FEATURES].to_numpy(dtype=float)
+        table = isoforest.split_table(x)
+        return _scored(rows, [_grow_tree(rules, rows, t, x, table) for t in range(rules.forest_trees)], len(rows))
+    return score
+
+
 def _score(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
     if rows.empty:
         return rows.assign(score=[])[["_rid", "site_id", "cat_id", "score"]]
-    forest = trees.to_dict("records")
-    x = rows[FOREST_FEATURES].to_numpy(dtype=float)
-    score = isoforest.anomaly_scores(x, forest, int(trees["sample_size"].max()))
-    return pd.DataFrame({"_rid": rows["_rid"], "site_id": rows["site_id"], "cat_id": rows["cat_id"], "score": score})
+    return _scored(rows, trees.to_dict("records"), int(trees["sample_size"].max()))
 
 
-def grow_forests(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyRules()):
-    """Complete rows, entity sizes and the grown trees of eligible roster entities.
+def forest_rows(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
+    """Complete rows of eligible roster entities, with a row id ``_rid`` and the entity's row count ``_n``.
 
     Eligible entities have at least ``forest_min_rows`` rows once rows with
-    a missing feature are dropped.  Training never gathers an entity: each
-    tree samples its rows by a seeded hash (all rows of an entity with at
-    most ``forest_sample`` rows, about that many otherwise), so one task
-    grows an entity's forest from about ``trees * forest_sample`` rows,
-    however many visits it has.  Trees are seeded per entity and tree, so
-    results are reproducible; they follow the published algorithm, not any
-    one library's random stream.
+    a missing feature are dropped.
     """
-    ship_package(v.sparkSession)
-    parts = python_partitions(v.sparkSession)
     complete = F.lit(True)
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull()
@@ -100,14 +105,22 @@ def grow_forests(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyR
             .withColumn("_rid", F.xxhash64(*v.columns)))
     sizes = (rows.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("_n"))
              .filter(F.col("_n") >= rules.forest_min_rows))
-    psi, trees_n = rules.forest_sample, rules.forest_trees
-    # Tree t takes a row when a hash of (seed, t, row) falls under psi / n:
-    # every row of a small entity, about psi rows of a large one.
-    keep = F.least(F.lit(1.0), F.lit(float(psi)) / F.col("_n"))
-    scale = 1 << 30
-    members = (rows.join(sizes, ENTITY)
-               .withColumn("trees", F.filter(
-                   F.sequence(F.lit(0), F.lit(trees_n - 1)),
+    return rows.join(sizes, ENTITY)
+
+
+def _sampled_scores(rows: DataFrame, rules: AnomalyRules, bucket_rows: int) -> DataFrame:
+    """Scores of entities with more rows than a tree samples.
+
+    Training never gathers an entity: each tree samples about ``forest_sample``
+    of its rows by a seeded hash, so one task grows an entity's forest from about
+    ``trees * forest_sample`` rows, however many visits it has.  Scoring
+    cogroups bounded buckets of an entity's rows with that entity's forest.
+    """
+    parts = python_partitions(rows.sparkSession)
+    # Tree t takes a row when a hash of (seed, t, row) falls under psi / n.
+    keep, scale = F.lit(float(rules.forest_sample)) / F.col("_n"), 1 << 30
+    members = (rows.withColumn("trees", F.filter(
+                   F.sequence(F.lit(0), F.lit(rules.forest_trees - 1)),
                    lambda t: F.pmod(F.xxhash64(F.lit(rules.forest_seed), t, F.col("_rid")), F.lit(scale))
                    < keep * scale))
                .filter(F.size("trees") > 0)
@@ -115,36 +128,39 @@ def grow_forests(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyR
                .repartition(parts, *ENTITY))
     # One call grows all trees of an entity from its bounded sample, in which a row comes once with its trees.
     trees = members.groupBy(*ENTITY).applyInPandas(_grow(rules), _TREE_SCHEMA)
-    return rows, sizes, trees
+    buckets = F.ceil(F.col("_n") / bucket_rows)
+    tree_copies = (trees.join(rows.select(*ENTITY, buckets.alias("_b")).distinct(), ENTITY)
+                   .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_b") - 1))).drop("_b"))
+    return (rows.select("_rid", *ENTITY, F.pmod("_rid", buckets).alias("_bucket"), *FOREST_FEATURES)
+            .repartition(parts, *ENTITY, "_bucket").groupBy(*ENTITY, "_bucket")
+            .cogroup(tree_copies.repartition(parts, *ENTITY, "_bucket").groupBy(*ENTITY, "_bucket"))
+            .applyInPandas(_score, _SCORE_SCHEMA))
 
 
-def forest_scores(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyRules(),
-                  bucket_rows: int = 20_000) -> DataFrame:
-    """Isolation-forest anomaly score of every complete window row of eligible roster entities.
+def forest_scores(rows: DataFrame, rules: AnomalyRules = AnomalyRules(), bucket_rows: int = 20_000) -> DataFrame:
+    """``_rid, site_id, cat_id, score``: the isolation-forest anomaly score of each of the :func:`forest_rows`.
 
-    Scoring cogroups bounded buckets of an entity's rows with that entity's
-    forest (see :func:`grow_forests`).
+    All trees of a small entity learn from all its rows, so it is scored where its
+    forest grows, and no tree leaves the task.  Trees are seeded per entity and
+    tree, so results are reproducible; they follow the published algorithm, not
+    any one library's random stream.
     """
-    parts = python_partitions(v.sparkSession)
-    rows, sizes, trees = grow_forests(v, roster, rules)
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / bucket_rows))
-    scored_rows = rows.join(sizes.withColumn("_b", buckets), ENTITY).withColumn(
-        "_bucket", F.pmod(F.col("_rid"), F.col("_b")))
-    tree_copies = (trees.join(sizes.withColumn("_b", buckets).select(*ENTITY, "_b"), ENTITY)
-                   .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_b") - 1))).drop("_b"))
-    scores = (scored_rows.select("_rid", *ENTITY, "_bucket", *FOREST_FEATURES).repartition(parts, *ENTITY, "_bucket")
-              .groupBy(*ENTITY, "_bucket")
-              .cogroup(tree_copies.repartition(parts, *ENTITY, "_bucket").groupBy(*ENTITY, "_bucket"))
-              .applyInPandas(_score, "_rid long, site_id long, cat_id int, score double"))
-    return rows.join(scores, ["_rid", *ENTITY]).drop("_rid")
+    ship_package(rows.sparkSession)
+    parts, small = python_partitions(rows.sparkSession), F.col("_n") <= rules.forest_sample
+    whole = (rows.filter(small).select("_rid", *ENTITY, *FOREST_FEATURES).repartition(parts, *ENTITY)
+             .groupBy(*ENTITY).applyInPandas(_grow_and_score(rules), _SCORE_SCHEMA))
+    # Dealt out once more, so that several uses of the scores share one run of the forests.
+    return whole.unionByName(_sampled_scores(rows.filter(~small), rules, bucket_rows)).repartition(parts, "_rid", *ENTITY)
 
 
 def isolation_anomalies(v: DataFrame, roster: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
     """Rows whose forest score is above their entity's ``1 - contamination`` score quantile."""
-    scored = forest_scores(v, roster, rules)
-    cut = (scored.groupBy(*ENTITY)
+    rows = forest_rows(v, roster, rules)
+    scores = forest_scores(rows, rules)
+    cut = (scores.groupBy(*ENTITY)
            .agg(F.percentile_approx("score", 1.0 - rules.forest_contamination, 10000).alias("_cut")))
-    return (scored.join(cut, ENTITY).filter(F.col("score") > F.col("_cut"))
+    flagged = scores.join(cut, ENTITY).filter(F.col("score") > F.col("_cut"))
+    return (rows.join(flagged, ["_rid", *ENTITY])
             .select("timestamp", "site_id", "device_id", "cat_id", *FEATURES, "hour_of_day", "score"))
 
 
