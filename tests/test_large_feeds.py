@@ -9,7 +9,7 @@ import pytest
 from boxwatch import session
 from boxwatch.config import AnomalyRules
 from boxwatch.functions import isoforest
-from boxwatch.operators import anomalies
+from boxwatch.operators import anomalies, ordered
 from boxwatch.plans import live, reports, signals
 from boxwatch.plans.store import run_export
 from boxwatch.streaming import late_rows
@@ -93,3 +93,11 @@ def test_trees_that_share_a_table_split_rows_at_their_thresholds():
             if feature >= 0:
                 below = rows[:, feature] < tree["threshold"][node]
                 reached[tree["left"][node]], reached[tree["right"][node]] = rows[below], rows[~below]
+
+
+def test_a_part_that_began_wrong_does_not_undo_what_is_known_of_the_next():
+    runs = [{None: "a"}, {None: "wrong", "a": "b"}, {None: "c", "b": "c", "wrong": "wrong"}, {None: "d", "c": "d", "wrong": "wrong"}]
+    chain = ordered._Chain()
+    found = [chain.follow((7,), {"_part": i, "runs": [{"came": came, "state": state} for came, state in part.items()]})
+             for i, part in enumerate(runs)]
+    assert [(row["state"], row["open"]) for row in found] == [(None, False), ("a", False), ("b", False), ("c", False)]
