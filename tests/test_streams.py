@@ -8,10 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from boxwatch.config import ReportWindow
-from boxwatch.operators import alerts, detection, live, motion, visits
+from boxwatch.operators import alerts, detection, live, motion, ordered, visits
 from boxwatch.sources import logs as L
 from boxwatch.sources.tables import read_table
-from boxwatch.streaming import daily, monitor
+from boxwatch.streaming import daily, monitor, replay
 from boxwatch.streaming import detection as sdet
 from boxwatch.streaming import ingest as sing
 from boxwatch.streaming.common import table_stream
@@ -108,6 +108,20 @@ def test_monitors_with_late_rows_and_restart(spark, sf0001):
         assert_rows_equal(found(spark, out).collect(), want.collect())
 
 
+def test_busy_devices_are_replayed_in_parts(spark, sf0001, monkeypatch):
+    cut, states = [], ordered._states_at_cuts
+    monkeypatch.setattr(replay, "PART_ROWS", 300)
+    monkeypatch.setattr(ordered, "_states_at_cuts", lambda *args: cut.append(args) or states(*args))
+    s = read_table(spark, sf0001, "weight_samples")
+    base, src, out = _dirs()
+    last = _late(spark, s, src)
+    monitor.start_weight_monitor(table_stream(spark, src, None, 2), out)
+    _deliver(last, src)
+    monitor.start_weight_monitor(table_stream(spark, src, None, 2), out)
+    assert cut
+    assert_rows_equal(monitor.latest_monitor(spark, out).collect(), live.live_weight_monitor(s).collect())
+
+
 def test_daily_features_and_alerts_of_every_closed_day(spark, sf0001):
     v = read_table(spark, sf0001, "visit_records")
     ro = read_table(spark, sf0001, "household_roster")
